@@ -61,8 +61,7 @@ def active_trips(trips: DataFrame, services: DataFrame, routes: DataFrame) -> Da
 def active_trips_routes(trips: DataFrame, routes: DataFrame, services: DataFrame) -> DataFrame:
     """Routes with at least one running trip, and how many distinct trips run."""
     running = (
-        trips.where(F.col("trip_id").isNotNull())
-        .join(services, ["dataset_id", "service_id"], "left_semi")
+        trips.join(services, ["dataset_id", "service_id"], "left_semi")
         .join(route_ids(routes), ["dataset_id", "route_id"], "left_semi")
     )
     return running.groupBy("dataset_id", "route_id").agg(F.count_distinct("trip_id").alias("n_active_trips"))
