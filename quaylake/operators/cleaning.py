@@ -106,22 +106,42 @@ def default_agency(agency: DataFrame, routes: DataFrame) -> DataFrame:
     return present.unionByName(placeholders)
 
 
-def route_agency(routes: DataFrame, agency: DataFrame) -> DataFrame:
-    """Each route with its operator; feeds without a routes.agency_id column take their first agency."""
-    agencies = default_agency(agency, routes)
+def routes_with_agency_id(routes: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Routes rows (non-null route_id) with ``agency_id`` resolved.
+
+    Feeds without a routes.agency_id column take the id of their first
+    agency (smallest ``row_no``; '' for a placeholder).  ``agency_id_source``
+    tells where the id came from: 'routes', 'agency' or 'default' (the '' of
+    a feed with no agency id anywhere), which decides whether it is
+    namespaced on output.
+    """
     first = agencies.groupBy("dataset_id").agg(
         F.min_by("agency_id", F.coalesce("row_no", F.lit(0))).alias("first_agency_id")
     )
-    presence = column_presence(routes, ["agency_id"]).select("dataset_id", "has_agency_id")
-    with_id = (
+    routes_p = column_presence(routes, ["agency_id"]).select("dataset_id", F.col("has_agency_id").alias("r_has"))
+    agency_p = column_presence(agencies.where(F.col("agency_id") != ""), ["agency_id"]).select(
+        "dataset_id", F.col("has_agency_id").alias("a_has")
+    )
+    source = (
+        F.when(F.col("r_has"), F.lit("routes"))
+        .when(F.coalesce(F.col("a_has"), F.lit(False)), F.lit("agency"))
+        .otherwise(F.lit("default"))
+    )
+    return (
         routes.where(F.col("route_id").isNotNull())
-        .join(presence, "dataset_id", "left")
+        .join(routes_p, "dataset_id", "left")
+        .join(agency_p, "dataset_id", "left")
         .join(first, "dataset_id", "left")
-        .select(
-            "dataset_id", "route_id",
-            F.when(F.col("has_agency_id"), F.col("agency_id")).otherwise(F.col("first_agency_id")).alias("agency_id"),
-        )
+        .withColumn("agency_id", F.when(F.col("r_has"), F.col("agency_id")).otherwise(F.col("first_agency_id")))
+        .withColumn("agency_id_source", source)
+        .drop("r_has", "a_has", "first_agency_id")
     )
+
+
+def route_agency(routes: DataFrame, agency: DataFrame) -> DataFrame:
+    """Each route with its operator; feeds without a routes.agency_id column take their first agency."""
+    agencies = default_agency(agency, routes)
+    with_id = routes_with_agency_id(routes, agencies)
     return with_id.join(
         agencies.select("dataset_id", "agency_id", "agency_name", "agency_lang"), ["dataset_id", "agency_id"], "left"
     ).select("dataset_id", "route_id", "agency_id", "agency_name", "agency_lang")

@@ -24,28 +24,34 @@ def route_modes(routes: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
+def keep_best_mode(rows: DataFrame) -> DataFrame:
+    """Rows whose ``mode_rank`` is the smallest of their (dataset_id, route_short_name); ties kept.
+
+    The smallest rank is an aggregate joined back, not a window, so a very
+    common short name never gathers its rows in one task.
+    """
+    rows = rows.where(F.col("route_short_name").isNotNull())
+    best = rows.groupBy("dataset_id", "route_short_name").agg(F.min("mode_rank").alias("best_rank"))
+    return (
+        rows.join(best, ["dataset_id", "route_short_name"])
+        .where(F.col("mode_rank") == F.col("best_rank"))
+        .drop("best_rank")
+    )
+
+
 def principal_mode(pairs: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """Station-route rows of the best-ranked mode among routes sharing a short name in a feed.
 
-    ``pairs`` has (dataset_id, station_id, route_id) and may carry more
-    columns.  The smallest rank per (feed, short name) is an aggregate joined
-    back, not a window, so a very common short name never gathers its rows in
-    one task.
+    ``pairs`` has (dataset_id, station_id, route_id); each route contributes
+    its filled short name and the mode of each of its route types.
     """
     names = (
         routes.where(F.col("route_id").isNotNull())
         .select("dataset_id", "route_id", filled_short_name().alias("route_short_name"), "route_type")
         .distinct()
         .join(modes, ["dataset_id", "route_id", "route_type"])
-        .where(F.col("route_short_name").isNotNull())
-    )
-    rows = pairs.join(names, ["dataset_id", "route_id"])
-    best = rows.groupBy("dataset_id", "route_short_name").agg(F.min("mode_rank").alias("best_rank"))
-    return (
-        rows.join(best, ["dataset_id", "route_short_name"])
-        .where(F.col("mode_rank") == F.col("best_rank"))
-        .drop("best_rank")
     )
+    return keep_best_mode(pairs.join(names, ["dataset_id", "route_id"]))
 
 
 def pick_one(df: DataFrame, keys: list[str], order: list[tuple[str, bool]], carry: list[str]) -> DataFrame:
