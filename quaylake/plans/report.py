@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quaylake import DEFAULT_RUN_DATE
 from quaylake.functions.codes import report_date
 from quaylake.functions.lookups import STATUS_NOT_DOWNLOADED
-from quaylake.operators import calendar, catalog, status
+from quaylake.operators import catalog
 from quaylake.plans.timetable import _inputs
 from quaylake.sources.catalog import kept_resources, parse_listing
 from quaylake.sources.lake import Lake
@@ -101,8 +101,7 @@ def flatten_nested(spark, lake_dir):
 def _feed_outputs(spark, lake_dir, run_date):
     r = _inputs(spark, lake_dir, run_date)
     statuses = r.feed_status()
-    summary = status.feed_summary(statuses, r.agency, calendar.observed_dates(r.calendar, r.calendar_dates), run_date)
-    return statuses, summary
+    return statuses, r.feed_summary(statuses)
 
 
 def with_observed(flat: DataFrame, summary: DataFrame) -> DataFrame:

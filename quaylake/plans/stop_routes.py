@@ -56,14 +56,19 @@ def _station_rows(stops: DataFrame) -> DataFrame:
     return own.join(names, "station_name", "left")
 
 
-def stop_route_table(r: RunInputs, success_only: bool = True) -> DataFrame:
-    """The 19-column station x route table for every successful feed."""
+def stop_route_table(r: RunInputs, success_only: bool = True, statuses: DataFrame | None = None) -> DataFrame:
+    """The 19-column station x route table for every successful feed.
+
+    ``statuses`` may pass feed outcomes already computed (e.g. read back from
+    a written status table); otherwise they are derived here.
+    """
     facts = r.facts()
     flags = events.on_demand_flags(facts)
     mode_table = modes.route_modes(r.routes, flags)
     pairs = events.station_routes(facts)
     if success_only:
-        ok = r.feed_status().where(F.col("result") == STATUS_SUCCESS).select("dataset_id")
+        statuses = r.feed_status() if statuses is None else statuses
+        ok = statuses.where(F.col("result") == STATUS_SUCCESS).select("dataset_id")
         pairs = pairs.join(ok, "dataset_id", "left_semi")
     candidates = modes.keep_best_mode(pairs.join(_route_rows(r, mode_table), ["dataset_id", "route_id"]))
     candidates = (

@@ -6,8 +6,6 @@ defaults to the lake's snapshot date) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +17,20 @@ from quaylake.operators import calendar, cleaning, events, modes, stations, stat
 from quaylake.sources.lake import Lake
 
 
-@dataclass
 class RunInputs:
-    """The lake tables and the run-date building blocks most jobs share."""
-
-    lake: Lake
-    run_date: str
+    """The seven timetable tables of a run and the run-date building blocks most jobs share."""
 
-    def __post_init__(self):
-        lk = self.lake
-        self.stops, self.routes, self.trips = lk.stops, lk.routes, lk.trips
-        self.stop_times, self.agency = lk.stop_times, lk.agency
-        self.calendar, self.calendar_dates = lk.calendar, lk.calendar_dates
+    def __init__(self, tables: dict[str, DataFrame], run_date: str):
+        self.run_date = run_date
+        self.stops, self.routes, self.trips = tables["stops"], tables["routes"], tables["trips"]
+        self.stop_times, self.agency = tables["stop_times"], tables["agency"]
+        self.calendar, self.calendar_dates = tables["calendar"], tables["calendar_dates"]
         self.services = calendar.active_services(self.calendar, self.calendar_dates, self.run_date)
 
+    @classmethod
+    def from_lake(cls, lake: Lake, run_date: str) -> "RunInputs":
+        return cls(lake.tables(), run_date)
+
     def facts(self) -> DataFrame:
         return events.platform_facts(self.stop_times, self.trips, self.routes, self.services, self.stops)
 
@@ -49,9 +47,14 @@ class RunInputs:
         peak_feeds = facts.where(F.col("n_peak") > 0).select("dataset_id")
         return status.feed_status(shape, has_stops, self.services, peak_feeds, self.run_date)
 
+    def feed_summary(self, statuses: DataFrame | None = None) -> DataFrame:
+        statuses = self.feed_status() if statuses is None else statuses
+        observed = calendar.observed_dates(self.calendar, self.calendar_dates)
+        return status.feed_summary(statuses, self.agency, observed, self.run_date)
+
 
 def _inputs(spark: SparkSession, lake_dir: str, run_date: str) -> RunInputs:
-    return RunInputs(Lake(spark, lake_dir), run_date)
+    return RunInputs.from_lake(Lake(spark, lake_dir), run_date)
 
 
 def active_services(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
@@ -277,9 +280,7 @@ def feed_status(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
 
 def feed_summary(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Agency names and observed service period of each valid feed."""
-    r = _inputs(spark, lake_dir, run_date)
-    observed = calendar.observed_dates(r.calendar, r.calendar_dates)
-    return status.feed_summary(r.feed_status(), r.agency, observed, run_date)
+    return _inputs(spark, lake_dir, run_date).feed_summary()
 
 
 def run_metrics(spark, lake_dir, run_date=DEFAULT_RUN_DATE):

@@ -50,3 +50,30 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+class session_conf:
+    """Temporarily set SQL confs for the actions run inside the block, then restore them."""
+
+    def __init__(self, spark: SparkSession, settings: dict[str, str]):
+        self.spark, self.settings, self.saved = spark, settings, {}
+
+    def __enter__(self):
+        for key, value in self.settings.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+        return self.spark
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False
+
+
+# Landed tables are partitioned by feed and every join carries dataset_id;
+# dynamic partition pruning would add a pruning subquery to each of those
+# scans, re-running join sides many times for no gain (a run reads all feeds).
+NO_FEED_PRUNING = {"spark.sql.optimizer.dynamicPartitionPruning.enabled": "false"}

@@ -60,13 +60,18 @@ class CommitLog:
 
     def done(self) -> set[str]:
         try:
-            rows = self.spark.read.parquet(self.path).where(F.col("run_date") == self.run_date).collect()
+            rows = read_partitioned(self.spark, self.path).where(F.col("run_date") == self.run_date).collect()
         except Exception:
             return set()
         return {r.output for r in rows}
 
     def commit(self, output: str) -> None:
-        marker = self.spark.createDataFrame([(output, self.run_date)], "output string, run_date string")
+        import datetime as dt
+
+        marker = self.spark.createDataFrame(
+            [(output, self.run_date, dt.datetime.now(dt.timezone.utc).isoformat())],
+            "output string, run_date string, committed_at string",
+        )
         overwrite_partitions(marker, self.path, ["run_date", "output"])
 
 

@@ -112,3 +112,13 @@ def column_presence(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     aggs = [F.bool_or(F.col(c).isNotNull()).alias(f"has_{c}") for c in columns]
     return df.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """A landed table in lake form: the table's known columns (null when absent) plus dataset_id."""
+    present = set(df.columns)
+    cols = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in TIMETABLE_COLUMNS[table]]
+    if table == "agency":
+        cols.append(F.col("row_no").cast("bigint").alias("row_no") if "row_no" in present
+                    else F.lit(None).cast("bigint").alias("row_no"))
+    return df.select(*cols, F.col("dataset_id").cast("string").alias("dataset_id"))
