@@ -85,6 +85,6 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     previous = spark.conf.get(key, "true")
     spark.conf.set(key, "false")
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("mergeSchema", "true").parquet(path)
     finally:
         spark.conf.set(key, previous)
