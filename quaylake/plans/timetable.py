@@ -6,6 +6,7 @@ defaults to the lake's snapshot date) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,21 +19,49 @@ from quaylake.sources.lake import Lake
 
 
 class RunInputs:
-    """The seven timetable tables of a run and the run-date building blocks most jobs share."""
+    """The seven timetable tables of a run and the run-date building blocks most jobs share.
+
+    The running services, the call facts and the feed outcomes each feed
+    several downstream aggregates and joins.  Inlined, every use would
+    re-read and re-join the largest table (and filter inference makes the
+    copies differ, so Spark could not reuse one exchange for all), so each
+    is persisted once, on first use, memory first and spilling to disk.
+    Lost executors recompute lost blocks from lineage.  ``release()`` frees
+    them.
+    """
 
     def __init__(self, tables: dict[str, DataFrame], run_date: str):
         self.run_date = run_date
         self.stops, self.routes, self.trips = tables["stops"], tables["routes"], tables["trips"]
         self.stop_times, self.agency = tables["stop_times"], tables["agency"]
         self.calendar, self.calendar_dates = tables["calendar"], tables["calendar_dates"]
-        self.services = calendar.active_services(self.calendar, self.calendar_dates, self.run_date)
+        self._cached: dict[str, DataFrame] = {}
 
     @classmethod
     def from_lake(cls, lake: Lake, run_date: str) -> "RunInputs":
         return cls(lake.tables(), run_date)
 
+    def _keep(self, name: str, build) -> DataFrame:
+        if name not in self._cached:
+            self._cached[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._cached[name]
+
+    def release(self) -> None:
+        for df in self._cached.values():
+            df.unpersist()
+        self._cached.clear()
+
+    @property
+    def services(self) -> DataFrame:
+        return self._keep(
+            "services", lambda: calendar.active_services(self.calendar, self.calendar_dates, self.run_date)
+        )
+
     def facts(self) -> DataFrame:
-        return events.platform_facts(self.stop_times, self.trips, self.routes, self.services, self.stops)
+        return self._keep(
+            "facts",
+            lambda: events.platform_facts(self.stop_times, self.trips, self.routes, self.services, self.stops),
+        )
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -41,11 +70,14 @@ class RunInputs:
         }
 
     def feed_status(self) -> DataFrame:
-        facts = self.facts()
-        shape = status.feed_shape(self.tables(), self.run_date)
-        has_stops = self.stops.where(F.col("stop_id").isNotNull()).select("dataset_id")
-        peak_feeds = facts.where(F.col("n_peak") > 0).select("dataset_id")
-        return status.feed_status(shape, has_stops, self.services, peak_feeds, self.run_date)
+        def build():
+            facts = self.facts()
+            shape = status.feed_shape(self.tables(), self.run_date)
+            has_stops = self.stops.where(F.col("stop_id").isNotNull()).select("dataset_id")
+            peak_feeds = facts.where(F.col("n_peak") > 0).select("dataset_id")
+            return status.feed_status(shape, has_stops, self.services, peak_feeds, self.run_date)
+
+        return self._keep("status", build)
 
     def feed_summary(self, statuses: DataFrame | None = None) -> DataFrame:
         statuses = self.feed_status() if statuses is None else statuses
