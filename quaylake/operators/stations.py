@@ -80,8 +80,11 @@ def approx_station_counts(stops: DataFrame, lg_config_k: int = 14) -> DataFrame:
     so the stops table is scanned once.  Small sets stay in the sketch's
     exact coupon mode and come out exact.
     """
-    keyed = stops_with_station(stops).select(
-        "dataset_id", F.concat_ws("\u0001", "dataset_id", "station_id").alias("key")
+    # Rows without a stop id give a null key, which the sketch ignores: such a
+    # feed still gets its row, with an estimate of 0.
+    keyed = stops.select(
+        "dataset_id",
+        F.when(F.col("stop_id").isNotNull(), F.concat_ws("\u0001", F.col("dataset_id"), station_id())).alias("key"),
     )
     per_feed = keyed.groupBy("dataset_id").agg(F.hll_sketch_agg("key", lg_config_k).alias("sketch"))
     national = per_feed.agg(F.hll_union_agg("sketch").alias("sketch")).select(
