@@ -113,3 +113,33 @@ def test_network_report_shape(spark, lake):
     df = report.network_report(spark, lake)
     assert df.columns == report.REPORT_COLUMNS
     assert df.count() == len(kept(lake))
+
+
+def test_attach_status(spark, lake):
+    from conftest import duckdb_rows
+    from quaylake.plans.timetable_sql import FEED_STATUS_SQL
+
+    status = {}
+    for ds, result in duckdb_rows(lake, FEED_STATUS_SQL):
+        if ds.isdigit():
+            status.setdefault(int(ds), []).append(result)
+    want = []
+    for p, i, _, r in kept(lake):
+        for result in status.get(r.get("id"), ["not downloaded"]):
+            want.append((p, i, r.get("id"), result))
+    assert as_multiset(report.attach_status(spark, lake).collect()) == as_multiset(want)
+
+
+def test_catalog_with_observed(spark, lake):
+    from conftest import duckdb_rows
+    from quaylake.plans.timetable_sql import FEED_SUMMARY_SQL
+
+    summary = {}
+    for row in duckdb_rows(lake, FEED_SUMMARY_SQL):
+        if row[1] is not None:
+            summary.setdefault(row[1], []).append(row[2:])
+    want = []
+    for p, i, _, r in kept(lake):
+        for s in summary.get(r.get("id"), [(None, None, None, None)]):
+            want.append((p, i, r.get("id"), *s))
+    assert as_multiset(report.catalog_with_observed(spark, lake).collect()) == as_multiset(want)
