@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +95,8 @@ def national_stops(stop_tables: DataFrame, rare_share: float = 0.001, decimals:
     stacked = stop_tables.withColumn(
         "freq_ppm_max", F.coalesce(F.col("freq_ppm_max").cast("bigint"), F.lit(0).cast("bigint"))
     )
-    cleaned = clean_languages(drop_unlocated(stacked)).distinct()
+    # Read twice (the rare-label share and the relabelling itself): kept once,
+    # memory first, so the per-feed tables are not recomputed for the share.
+    cleaned = clean_languages(drop_unlocated(stacked)).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     relabelled = relabel_rare_mode(cleaned, rare_share)
     return dedup_nearby(dedup_by_ids(dedup_exact_position(relabelled)), decimals).select(*STOP_ROUTE_COLUMNS)

@@ -1,4 +1,4 @@
-"""Reference SQL for the timetable-lake jobs, for checking them on DuckDB.
+"""SQL statements of the timetable-lake jobs, for checking them on DuckDB.
 
 Each constant states, in plain SQL over the lake tables registered as views
 under their own names, what the job of the same name returns for the run

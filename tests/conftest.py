@@ -1,12 +1,9 @@
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from quaylake.session import local_session  # noqa: E402
+from quaylake.session import local_session
 
 LAKE_TABLES = ["stops", "routes", "trips", "stop_times", "agency", "calendar", "calendar_dates",
                "archives", "portal_listing"]

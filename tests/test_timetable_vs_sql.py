@@ -1,4 +1,4 @@
-"""Each timetable-lake job equals its reference SQL run on DuckDB, as a multiset of rows."""
+"""Each timetable-lake job equals its SQL statement run on DuckDB, as a multiset of rows."""
 
 import pytest
 
@@ -9,7 +9,7 @@ from quaylake.plans.timetable_sql import TIMETABLE_SQL
 
 @pytest.mark.parametrize("name", sorted(TIMETABLE_SQL))
 @pytest.mark.parametrize("which", ["lake_dir", "odd_dir"])
-def test_job_matches_reference_sql(spark, request, name, which):
+def test_job_matches_its_sql(spark, request, name, which):
     lake = request.getfixturevalue(which)
     got = getattr(timetable, name)(spark, lake).collect()
     want = duckdb_rows(lake, TIMETABLE_SQL[name])
