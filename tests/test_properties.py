@@ -62,3 +62,16 @@ def test_station_count_sketch_within_bounds(spark, request, which):
             assert estimate == true
         else:
             assert abs(estimate - true) <= 0.05 * true
+
+
+def test_grid_pass_alone_equals_three_passes_on_one_run(spark, lake_dir):
+    # Within one run rows are unique per station and route and feed prefixes keep
+    # ids apart, so the exact-position and id passes remove nothing the grid pass
+    # would keep.
+    cleaned = national.relabel_rare_mode(
+        national.clean_languages(national.drop_unlocated(
+            national.union_stop_tables(stop_routes.stop_routes(spark, lake_dir)))).distinct()
+    )
+    three = national.dedup_nearby(national.dedup_by_ids(national.dedup_exact_position(cleaned)))
+    grid_only = national.dedup_nearby(cleaned)
+    assert as_multiset(three.collect()) == as_multiset(grid_only.select(*three.columns).collect())
