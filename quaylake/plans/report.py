@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quaylake import DEFAULT_RUN_DATE
 from quaylake.functions.codes import report_date
-from quaylake.functions.lookups import STATUS_NOT_DOWNLOADED
+from quaylake.functions.lookups import STATUS_NOT_DOWNLOADED, STATUS_SUCCESS
 from quaylake.operators import catalog
 from quaylake.plans.timetable import _inputs
 from quaylake.sources.catalog import kept_resources, parse_listing
@@ -210,3 +210,28 @@ def network_report(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """The network report for the run date (31 text-ready columns)."""
     statuses, summary = _feed_outputs(spark, lake_dir, run_date)
     return build_network_report(_listing(spark, lake_dir), summary, statuses, run_date)
+
+
+def run_overview(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
+    """One row of run figures: feeds and successes, national rows, usable aggregates, linked resources."""
+    from quaylake.operators import national
+    from quaylake.plans.stop_routes import stop_route_table
+
+    r = _inputs(spark, lake_dir, run_date)
+    statuses = r.feed_status()
+    # Three counts taken as actions (one number each) and attached to the
+    # one-row outcome aggregate: nesting whole jobs as subqueries of one plan
+    # would re-run their shared parts.
+    n_national = national.national_stops(stop_route_table(r, statuses=statuses)).count()
+    flat = flat_catalog(_listing(spark, lake_dir), run_date)
+    n_usable = flat.where(F.col("is_agregat") & (F.size("offer_ids") > 0)).count()
+    n_linked = catalog.match_aggregates(flat).where(F.col("agregat_resources_id").isNotNull()).count()
+    return statuses.agg(
+        F.count(F.lit(1)).alias("n_feeds"),
+        F.count_if(F.col("result") == STATUS_SUCCESS).alias("n_success"),
+    ).select(
+        "n_feeds", "n_success", (F.col("n_success") / F.col("n_feeds")).alias("success_share"),
+        F.lit(n_national).cast("bigint").alias("n_national_rows"),
+        F.lit(n_usable).cast("bigint").alias("n_usable_aggregates"),
+        F.lit(n_linked).cast("bigint").alias("n_linked_resources"),
+    )
