@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quaylake import DEFAULT_RUN_DATE
 from quaylake.functions.lookups import STATUS_SUCCESS
 from quaylake.functions.text import display_name, prefix_id, reduce_stop_name, trailing_word
-from quaylake.operators import cleaning, events, modes, national
+from quaylake.operators import cleaning, events, modes, national, stations
 from quaylake.operators.modes import filled_short_name
 from quaylake.plans.timetable import RunInputs, _inputs
 from quaylake.sources.lake import column_presence
@@ -42,12 +42,26 @@ def _route_rows(r: RunInputs, mode_table: DataFrame) -> DataFrame:
     return named.join(mode_table, ["dataset_id", "route_id", "route_type"])
 
 
-def _station_rows(stops: DataFrame) -> DataFrame:
-    """Each station's own attribute rows, with the reduced name computed once per distinct name."""
+def _station_rows(stops: DataFrame, platform_fallback: bool = False) -> DataFrame:
+    """Each station's own attribute rows, with the reduced name computed once per distinct name.
+
+    A parent_station naming no stop row leaves its station without name and
+    position.  With ``platform_fallback`` such a station takes them from its
+    platform with the smallest stop_id instead.
+    """
     own = stops.where(F.col("stop_id").isNotNull()).select(
         "dataset_id", F.col("stop_id").alias("station_id"),
         F.col("stop_name").alias("station_name"), "stop_lat", "stop_lon",
     ).distinct()
+    if platform_fallback:
+        attrs = F.struct(F.col("stop_name").alias("station_name"), "stop_lat", "stop_lon")
+        platforms = (
+            stations.stops_with_station(stops).where(F.col("station_id") != F.col("stop_id"))
+            .groupBy("dataset_id", "station_id").agg(F.min_by(attrs, F.col("stop_id")).alias("a"))
+            .join(own.select("dataset_id", "station_id").distinct(), ["dataset_id", "station_id"], "left_anti")
+            .select("dataset_id", "station_id", "a.station_name", "a.stop_lat", "a.stop_lon")
+        )
+        own = own.unionByName(platforms)
     names = (
         own.select("station_name").distinct()
         .withColumn("stop_name_red", reduce_stop_name(F.col("station_name")))
@@ -56,11 +70,13 @@ def _station_rows(stops: DataFrame) -> DataFrame:
     return own.join(names, "station_name", "left")
 
 
-def stop_route_table(r: RunInputs, success_only: bool = True, statuses: DataFrame | None = None) -> DataFrame:
+def stop_route_table(r: RunInputs, success_only: bool = True, statuses: DataFrame | None = None,
+                     platform_fallback: bool = False) -> DataFrame:
     """The 19-column station x route table for every successful feed.
 
     ``statuses`` may pass feed outcomes already computed (e.g. read back from
-    a written status table); otherwise they are derived here.
+    a written status table); otherwise they are derived here.  See
+    ``_station_rows`` for ``platform_fallback``.
     """
     facts = r.facts()
     flags = events.on_demand_flags(facts)
@@ -75,7 +91,7 @@ def stop_route_table(r: RunInputs, success_only: bool = True, statuses: DataFram
         candidates
         .join(events.peak_frequency(facts, r.routes), ["dataset_id", "station_id", "route_id"], "left")
         .join(flags, ["dataset_id", "route_id"], "left")
-        .join(_station_rows(r.stops), ["dataset_id", "station_id"], "left")
+        .join(_station_rows(r.stops, platform_fallback), ["dataset_id", "station_id"], "left")
         .withColumn("freq_ppm_max", F.coalesce("freq_ppm_max", F.lit(0)).cast("bigint"))
     )
     carry = ["route_id", "freq_ppm_max", "route_type", "mode_label", "route_long_name", "agency_id",

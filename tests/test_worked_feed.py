@@ -69,3 +69,11 @@ def test_national_table_drops_unlocated(spark, feed7):
     rows = stop_routes.national_stops(spark, feed7).collect()
     assert sorted(r.route_id for r in rows) == ["7_L3", "7_L:1"]
     assert all(r.stop_id == "7_SA:1" for r in rows)
+
+
+def test_platform_fallback_names_dangling_station(spark, feed7):
+    from quaylake.plans.timetable import _inputs
+
+    df = stop_routes.stop_route_table(_inputs(spark, feed7, "2026-10-26"), platform_fallback=True)
+    row = df.where(F.col("stop_id") == "7_NOPE").first()
+    assert (row.stop_name, row.stop_name_red, row.latitude) == ("Orphelin", "orphelin", 48.3)
