@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 from collections.abc import Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +15,16 @@ from pyspark.sql import functions as F
 from quaylake.session import ensure_checkpoint_dir
 
 
+@lru_cache
+def ship_package(application_id: str) -> None:
+    """Give the application's Python workers this package, wherever they run."""
+    package = Path(__file__).resolve().parents[1]
+    archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
+    SparkSession.active().sparkContext.addPyFile(archive)
+
+
 def read(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
+    ship_package(spark.sparkContext.applicationId)
     return spark.read.parquet(f"{lake_dir}/{name}.parquet")
 
 
