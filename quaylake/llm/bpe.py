@@ -46,7 +46,7 @@ FIRST_LETTER = 0x100
 BREAK = "\n"
 
 #: Beyond so many pre-tokens a worker starts anew, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

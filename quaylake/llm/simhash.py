@@ -191,6 +191,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     return rows.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """``docs`` with one row of each group, the one with the least id.
+
+    Rows without an id can't be named as copies and stay, as do rows that share
+    an id with one that stays.
+    """
+    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, distance)
+    copies = groups.groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("component_id")).alias("copy")).filter("copy")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def near_copies(spark: SparkSession, lake_dir: str) -> DataFrame:
     """For every document, its fingerprint in hexadecimal and the least id in its group of near duplicates."""
     return near_duplicates(read(spark, lake_dir, "documents")).select(

@@ -38,17 +38,16 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share: the one the cluster names, or in a local session a new one."""
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        return ensure_checkpoint_dir(spark, "")
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="quaylake-"))
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder and read from there.
-
-    The folder is the one the cluster names; a local session that names none
-    gets a new temporary folder.
-    """
-    spark = df.sparkSession
-    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="quaylake-"))
-    else:
-        ensure_checkpoint_dir(spark, "")
+    """``df`` written to the shared folder and read from there, which cuts its lineage."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
