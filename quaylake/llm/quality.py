@@ -137,22 +137,22 @@ def remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % divisor
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, documents: int, length: int) -> list:
-    """Text and label of at most ``documents`` labelled documents, chosen by a hash of their ids."""
-    chosen = (
+def labelled_sample_ids(labels: DataFrame, label: str, documents: int) -> DataFrame:
+    """Ids and labels of at most ``documents`` labelled documents, chosen by a hash of their ids."""
+    return (
         labels.filter(F.col(label).isNotNull())
         .groupBy("doc_id")
-        .agg(F.max(label).alias("label"))
+        .agg(F.max(label).cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(documents)
     )
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter(F.length("text") <= length)
-    return found.select("doc_id", "text", F.col("label").cast("int")).orderBy("doc_id").toPandas()
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Weights fitted to ``labels`` (doc_id, quality); without any labels, weights that rate all texts alike."""
-    sample = labelled_sample(docs, labels, "quality", TRAINING_DOCUMENTS, TRAINING_LENGTH)
+    chosen = F.broadcast(labelled_sample_ids(labels, "quality", TRAINING_DOCUMENTS))
+    short = docs.select("doc_id", "text").filter(F.length("text") <= TRAINING_LENGTH)
+    sample = short.join(chosen, "doc_id").orderBy("doc_id").toPandas()
     if sample.empty:
         return np.zeros(3 * TRAITS * VALUES), np.zeros((2, 2))
     traits, _, lines = line_traits(sample["text"].tolist())
