@@ -78,8 +78,8 @@ def find_anchors(data: tuple[bytes, ...], length: int = LENGTH) -> tuple[np.ndar
     text = np.searchsorted(ends, start, "right")
     inside = start + length <= ends[text]
     start, text, anchor = start[inside], text[inside], anchor[inside]
-    first = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(text) != 0))) if len(start) else start
-    last = np.append(first[1:], len(start)) - 1 if len(start) else start
+    first = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(text) != 0)))
+    last = np.append(first[1:], len(start)) - 1
     text, offset = text[first], (ends - lengths)[text[first]]
     return text, grams[anchor[first]].view(np.int64), start[first] - offset, start[last] + length - offset
 
@@ -132,7 +132,7 @@ def contexts(rows: DataFrame, length: int = LENGTH) -> DataFrame:
         fresh = np.ones(len(order), bool)
         fresh[1:] = (np.diff(text) != 0) | (np.diff(anchor) != 0) | (np.diff(context) != 0)
         group = np.cumsum(fresh) - 1
-        copies = np.bincount(group) if len(group) else group
+        copies = np.bincount(group)
         columns = [[np.array(rows, np.int64)[text[fresh]]], [anchor[fresh]], [context[fresh]], [start[fresh]], [end[fresh]], [copies]]
         again = copies[group] > 1
         for own in np.unique(text[again]).tolist():
