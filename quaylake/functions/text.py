@@ -71,8 +71,8 @@ def reduce_stop_name(name: Column) -> Column:
 
 
 def display_name(name: Column) -> Column:
-    """Trim, then capitalise every run of letters ('gare de saint-éloi' -> 'Gare De Saint-Éloi')."""
-    runs = F.regexp_extract_all(strip_blanks(name), F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
+    """Trim, then capitalise every run of letters, combining accents included ('gare de saint-éloi' -> 'Gare De Saint-Éloi')."""
+    runs = F.regexp_extract_all(strip_blanks(name), F.lit(r"(\p{L}[\p{L}\p{M}]*|[^\p{L}]+)"), 1)
     cased = F.transform(
         runs,
         lambda r: F.when(

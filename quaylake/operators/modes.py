@@ -24,6 +24,19 @@ def route_modes(routes: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
+def with_modes(routes: DataFrame, modes: DataFrame) -> DataFrame:
+    """Route rows with the mode of their own type; routes without a type keep theirs, a null label and the last rank."""
+    own = modes.select(
+        F.col("dataset_id").alias("mode_feed"), F.col("route_id").alias("mode_route"),
+        F.col("route_type").alias("mode_type"), "mode_label", "mode_rank",
+    )
+    same = (
+        (F.col("dataset_id") == F.col("mode_feed")) & (F.col("route_id") == F.col("mode_route"))
+        & F.col("route_type").eqNullSafe(F.col("mode_type"))
+    )
+    return routes.join(own, same).drop("mode_feed", "mode_route", "mode_type")
+
+
 def keep_best_mode(rows: DataFrame) -> DataFrame:
     """Rows whose ``mode_rank`` is the smallest of their (dataset_id, route_short_name); ties kept.
 
@@ -49,9 +62,8 @@ def principal_mode(pairs: DataFrame, routes: DataFrame, modes: DataFrame) -> Dat
         routes.where(F.col("route_id").isNotNull())
         .select("dataset_id", "route_id", filled_short_name().alias("route_short_name"), "route_type")
         .distinct()
-        .join(modes, ["dataset_id", "route_id", "route_type"])
     )
-    return keep_best_mode(pairs.join(names, ["dataset_id", "route_id"]))
+    return keep_best_mode(pairs.join(with_modes(names, modes), ["dataset_id", "route_id"]))
 
 
 def pick_one(df: DataFrame, keys: list[str], order: list[tuple[str, bool]], carry: list[str]) -> DataFrame:

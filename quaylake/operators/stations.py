@@ -95,11 +95,16 @@ def approx_station_counts(stops: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
+def decimal_number(text: F.Column) -> F.Column:
+    """Text as a number if it is a plain decimal of at most six digits before the point, else null."""
+    plain = strip_blanks(text)
+    return F.when(plain.rlike(r"^[+-]?0*([0-9]{1,6}(\.[0-9]*)?|\.[0-9]+)$"), plain.try_cast("double"))
+
+
 def located_stations(stops: DataFrame) -> DataFrame:
     """Stations (no parent) with a name and numeric coordinates, with their reduced name."""
     parent = F.col("parent_station")
-    lat = strip_blanks(F.col("stop_lat")).try_cast("double")
-    lon = strip_blanks(F.col("stop_lon")).try_cast("double")
+    lat, lon = decimal_number(F.col("stop_lat")), decimal_number(F.col("stop_lon"))
     return (
         stops.where(F.col("stop_id").isNotNull() & F.col("stop_name").isNotNull() & (parent.isNull() | (parent == "")))
         .select("dataset_id", "stop_id", "stop_name", lat.alias("lat"), lon.alias("lon"))

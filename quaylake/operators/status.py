@@ -19,6 +19,7 @@ from quaylake.functions.lookups import (
     REQUIRED_COLUMNS,
     REQUIRED_TABLES,
     STATUS_ERROR,
+    STATUS_FAILED_EXTRACT,
     STATUS_INVALID_SCHEMA,
     STATUS_NO_SERVICES,
     STATUS_NO_STOPS,
@@ -69,6 +70,30 @@ def feed_shape(tables: dict[str, DataFrame], run_date: str) -> DataFrame:
     return shape.fillna(fill)
 
 
+def manifest_shape(manifest: DataFrame, calendar_dates: DataFrame, run_date: str) -> DataFrame:
+    """The shape of feeds read from archives, by what their files' headers say.
+
+    A table that has a header is there, and so is each column it names, also
+    without any record; ``<table>_rows`` is 1 then, else 0.
+    """
+    per_feed = manifest.where(F.col("table_name").isNotNull()).groupBy("dataset_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("table_name", "columns"))).alias("columns")
+    )
+    flags = []
+    for table, cols in _CHECKED.items():
+        names = F.try_element_at("columns", F.lit(table))
+        flags.append(names.isNotNull().cast("int").alias(f"{table}_rows"))
+        flags += [
+            F.coalesce(F.array_contains(names, c), F.lit(False)).alias(f"{table}_has_{c}") for c in cols
+        ]
+    exceptions = calendar_dates.where(F.col("date") == compact_date(run_date)).groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("run_day_exceptions")
+    )
+    return per_feed.select("dataset_id", *flags).join(exceptions, "dataset_id", "left").fillna(
+        0, ["run_day_exceptions"]
+    )
+
+
 def validation_outcome(shape: DataFrame) -> F.Column:
     """'missing <tables>' or 'invalid schema' from a feed shape row; null when valid."""
     missing = F.array_compact(F.array(*[
@@ -135,12 +160,16 @@ def agency_names(agency: DataFrame) -> DataFrame:
     return agency.select("dataset_id").distinct().join(joined, "dataset_id", "left")
 
 
+def valid_feeds(statuses: DataFrame) -> DataFrame:
+    """Feeds that pass validation: extracted, no required table missing, no required column either."""
+    bad = F.col("result").startswith(MISSING_PREFIX) | F.col("result").isin(STATUS_INVALID_SCHEMA, STATUS_FAILED_EXTRACT)
+    return statuses.where(~bad).select("dataset_id")
+
+
 def feed_summary(statuses: DataFrame, agency: DataFrame, observed: DataFrame, run_date: str) -> DataFrame:
     """Per valid feed: numeric id, agency names, observed date range and out-of-period flag."""
     day = compact_date(run_date)
-    valid = statuses.where(
-        ~(F.col("result").startswith(MISSING_PREFIX) | (F.col("result") == STATUS_INVALID_SCHEMA))
-    ).select("dataset_id")
+    valid = valid_feeds(statuses)
     dmin, dmax = F.col("dmin"), F.col("dmax")
     return (
         valid.join(agency_names(agency), "dataset_id", "left")

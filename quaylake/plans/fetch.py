@@ -9,6 +9,8 @@ The landing folder must be visible to every executor (a shared mount).
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +42,11 @@ def _downloader(landing: str, timeout: float, chunk: int):
             out = []
             for rid, slug, url, original in zip(pdf["resources_id"], pdf["slug"], pdf["resources_url"],
                                                 pdf["resources_original_url"]):
-                folder = os.path.join(landing, str(rid))
+                folder = os.path.join(landing, rid)
                 dest = os.path.join(folder, "gtfs.zip")
+                if os.path.exists(dest):
+                    out.append((int(rid), slug, dest, True, True))
+                    continue
                 done = None
                 for candidate in (url, original):
                     if not isinstance(candidate, str) or not candidate:
@@ -57,7 +62,7 @@ def _downloader(landing: str, timeout: float, chunk: int):
                     except Exception:
                         if os.path.exists(part):
                             os.remove(part)
-                out.append((rid, slug, done, done is not None, False))
+                out.append((int(rid), slug, done, done is not None, False))
             yield pd.DataFrame(out, columns=["resources_id", "slug", "destfile", "downloaded", "stored_before"])
 
     return fetch
@@ -69,8 +74,14 @@ def fetch_archives(catalog_rows: DataFrame, stored: DataFrame, landing: str, tim
 
     ``catalog_rows``: resources_id, slug, resources_url, resources_original_url.
     ``stored``: discover_feeds output (dataset_id of archives already stored).
+    ``landing`` is a folder that all executors mount, so another run, or a task
+    that runs again, finds there what was fetched before.  Resources without an
+    id have no folder and are left out.
     """
-    wanted = catalog_rows.select("resources_id", "slug", "resources_url", "resources_original_url").dropDuplicates(
+    if re.match(r"[a-z0-9]+:", landing) and not landing.startswith("file:"):
+        raise ValueError(f"archives are downloaded to a mounted folder, which {landing} is not")
+    landing = "/" + landing.removeprefix("file:").lstrip("/")
+    wanted = catalog_rows.where(F.col("resources_id").isNotNull()).select("resources_id", "slug", "resources_url", "resources_original_url").dropDuplicates(
         ["resources_id"]
     )
     have = stored.select(F.col("dataset_id").alias("stored_id"), F.col("path").alias("destfile"))
@@ -80,6 +91,7 @@ def fetch_archives(catalog_rows: DataFrame, stored: DataFrame, landing: str, tim
     )
     missing = wanted.join(have, key, "left_anti")
     spread = missing.repartition(tasks, "resources_id") if tasks else missing.repartition("resources_id")
+    spread = spread.withColumn("resources_id", F.col("resources_id").cast("string"))
     fetched = spread.mapInPandas(_downloader(landing, timeout, 8192), FETCH_SCHEMA)
     return already.unionByName(fetched)
 
@@ -87,6 +99,6 @@ def fetch_archives(catalog_rows: DataFrame, stored: DataFrame, landing: str, tim
 def fetch_archives_job(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Fetch every kept catalog resource's archive that is not stored yet, into the run's landing folder."""
     lake = Lake(spark, lake_dir)
-    landing = output_root(spark, lake_dir, "landing").replace("file:", "") + f"/{run_date}"
+    landing = f"{output_root(spark, lake_dir, 'landing')}/{run_date}"
     rows = report.flat_catalog(lake.portal_listing, run_date)
     return fetch_archives(rows, discover_feeds(lake.archives), landing)

@@ -7,7 +7,8 @@ written with a header and read back with explicit schemas.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +16,7 @@ from quaylake import DEFAULT_RUN_DATE
 from quaylake.functions.codes import compact_date
 from quaylake.operators import catalog
 from quaylake.plans import report
-from quaylake.plans.snapshot import DatedRun, output_root
+from quaylake.plans.snapshot import DatedRun, archive_root, lake_root, snapshot_run
 from quaylake.plans.timetable import RunInputs
 from quaylake.session import NO_FEED_PRUNING, session_conf
 from quaylake.sinks.writers import write_csv
@@ -36,14 +37,14 @@ _LIST_COLUMNS = ["resources_features", "resources_modes", "offer_ids", "offer_na
 def catalog_csv_schema() -> T.StructType:
     """The flat catalog as exported: lists and structs as text."""
     fields = []
-    for name in ["listing_pos", "res_index", "id", "datagouv_id", "title", "slug", "page_url", "publisher_name",
+    for name in ["listing_pos", "catalog_row", "res_index", "id", "datagouv_id", "title", "slug", "page_url", "publisher_name",
                  "resources_id", "resources_datagouv_id", "resources_title", "resources_type", "resources_updated",
                  "resources_url", "resources_original_url", "resources_page_url",
                  "resources_community_resource_publisher", "resources_features", "resources_modes", "start_date",
                  "end_date", "stops_count", "categorie_geo", "covered_area", "is_scolaire", "is_saisonnier",
                  "is_agregat", "offer_ids", "offer_names", "legal_owners", "created_at", "updated",
                  "resources_extract_date"]:
-        if name in ("listing_pos", "resources_id", "stops_count"):
+        if name in ("listing_pos", "catalog_row", "resources_id", "stops_count"):
             dtype = T.LongType()
         elif name == "res_index":
             dtype = T.IntegerType()
@@ -81,13 +82,14 @@ def unflatten_catalog(csv: DataFrame) -> DataFrame:
     covered = F.from_json(F.concat(F.lit("["), F.col("covered_area"), F.lit("]")),
                           "array<struct<type string, nom string, insee string>>")
     return csv.select(
-        *[F.col(c) for c in csv.columns if c not in _LIST_COLUMNS + ["covered_area"]],
+        *[F.col(c) for c in csv.columns if c not in _LIST_COLUMNS + ["covered_area", "legal_owners"]],
+        # Back to a JSON list, which the report flattens to the same text.
+        F.concat(F.lit("["), F.col("legal_owners"), F.lit("]")).alias("legal_owners"),
         as_list("resources_features").alias("resources_features"),
         as_list("resources_modes").alias("resources_modes"),
         as_list("offer_ids", "bigint").alias("offer_ids"),
         as_list("offer_names").alias("offer_names"),
         covered.alias("covered_area"),
-        F.xxhash64("listing_pos", "res_index", "resources_id").alias("catalog_row"),
     )
 
 
@@ -118,17 +120,24 @@ def export_run(run: DatedRun, listing: DataFrame, run_date: str) -> dict[str, st
     return paths
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Reads what ``write_csv`` wrote, values with line breaks included."""
+    return spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+
+
 def load_run_outputs(spark: SparkSession, root: str, run_date: str):
     """(summary, status, catalog or None) as exported for ``run_date`` under ``root``."""
     paths = export_paths(root, run_date)
-    reader = spark.read.option("header", "true").option("escape", '"').option("mode", "FAILFAST")
+    reader = csv_reader(spark).option("mode", "FAILFAST")
     summary = reader.schema(SUMMARY_SCHEMA).csv(paths["networks_raw"])
     status = reader.schema(STATUS_SCHEMA).csv(paths["resultats_extraction"])
     try:
-        flat = unflatten_catalog(reader.schema(catalog_csv_schema()).csv(paths["gtfs_datasets_raw"]))
-    except Exception:
-        flat = None
-    return summary, status, flat
+        exported = reader.schema(catalog_csv_schema()).csv(paths["gtfs_datasets_raw"])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return summary, status, None
+    return summary, status, unflatten_catalog(exported)
 
 
 def build_report_from_exports(spark: SparkSession, root: str, run_date: str) -> DataFrame:
@@ -147,7 +156,7 @@ def build_report_from_exports(spark: SparkSession, root: str, run_date: str) ->
 
 
 def _lake_run(spark, lake_dir, run_date) -> DatedRun:
-    root = output_root(spark, lake_dir, f"snapshot-{run_date}")
+    root = lake_root(spark, lake_dir, run_date)
     run = DatedRun(spark, RunInputs.from_lake(Lake(spark, lake_dir), run_date), root, run_date)
     run.run()
     return run
@@ -157,7 +166,7 @@ def export_csv(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Write the run's summary, catalog, status and report CSVs; returns rows written per file."""
     run = _lake_run(spark, lake_dir, run_date)
     paths = export_run(run, Lake(spark, lake_dir).portal_listing, run_date)
-    reader = spark.read.option("header", "true").option("escape", '"')
+    reader = csv_reader(spark)
     parts = [reader.csv(p).agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit(name).alias("output"), F.lit(p).alias("path"), "n_rows") for name, p in paths.items()]
     out = parts[0]
@@ -186,10 +195,7 @@ def dataset_refresh(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
 
     Returns the published report as read back from its file.
     """
-    from quaylake.plans.snapshot import snapshot_run
-
-    snapshot_run(spark, lake_dir, run_date).collect()
-    root = output_root(spark, lake_dir, f"archive-run-{run_date}")
-    run = DatedRun(spark, None, root, run_date)
+    snapshot_run(spark, lake_dir, run_date)
+    run = DatedRun(spark, None, archive_root(spark, lake_dir, run_date), run_date)
     paths = export_run(run, Lake(spark, lake_dir).portal_listing, run_date)
-    return spark.read.option("header", "true").option("escape", '"').csv(paths["gtfs_resource_list"])
+    return csv_reader(spark).csv(paths["gtfs_resource_list"])

@@ -12,50 +12,73 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylake import DEFAULT_RUN_DATE
-from quaylake.functions.lookups import GTFS_TABLES, MISSING_PREFIX, STATUS_INVALID_SCHEMA
+from quaylake.functions.lookups import GTFS_TABLES
 from quaylake.operators import national
+from quaylake.operators.status import manifest_shape, valid_feeds
 from quaylake.plans.stop_routes import stop_route_table
 from quaylake.plans.timetable import RunInputs
 from quaylake.session import NO_FEED_PRUNING, checkpoint_dir, ensure_checkpoint_dir, session_conf
-from quaylake.sinks.writers import CommitLog, overwrite_partitions, read_partitioned
+from quaylake.sinks.writers import CommitLog, overwrite_partitions, read_if_written, read_partitioned
 from quaylake.sources.lake import Lake, conform
 
 STEPS = ["status", "summary", "raw", "unified", "feed_stops", "stops"]
 
 
-def output_root(spark: SparkSession, source: str, job: str) -> str:
+def output_root(spark: SparkSession, source: str, job: str, inputs: list[DataFrame] | None = None) -> str:
     """Where a job of this library writes for a given input.
 
     ``quaylake.output.dir`` when set, else the cluster's checkpoint folder
     (``spark.checkpoint.dir``); only when neither is set (a local session) a
     fresh folder is made and registered as the checkpoint folder.  The input
-    path is hashed into the location so different inputs never share outputs.
+    path is hashed into the location so different inputs never share outputs,
+    and so are the files of ``inputs``: a run over changed files starts anew and
+    keeps nothing of an earlier one, while a stopped run finds its own outputs.
     """
     base = spark.conf.get("quaylake.output.dir", None) or checkpoint_dir(spark)
     if not base:
         base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="quaylake-"))
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/quaylake/{job}/{tag}"
+    root = f"{base.rstrip('/')}/quaylake/{job}/{tag}"
+    return f"{root}/{file_state(inputs)}" if inputs else root
 
 
-def valid_feeds(statuses: DataFrame) -> DataFrame:
-    """Feeds that pass validation (neither 'missing …' nor 'invalid schema')."""
-    bad = F.col("result").startswith(MISSING_PREFIX) | (F.col("result") == STATUS_INVALID_SCHEMA)
-    return statuses.where(~bad).select("dataset_id")
+def file_state(tables: list[DataFrame]) -> str:
+    """A tag that changes with the name, size or time of any file of these tables."""
+    files = [
+        table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        for table in tables
+    ]
+    state = reduce(DataFrame.union, files).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("*")).alias("h")).first()
+    return f"{state.n}-{(state.h or 0) % (1 << 64):016x}"
+
+
+def lake_root(spark: SparkSession, lake_dir: str, run_date: str) -> str:
+    """Where the dated run over the lake's timetable tables writes."""
+    return output_root(spark, lake_dir, f"snapshot-{run_date}", list(Lake(spark, lake_dir).tables().values()))
+
+
+def archive_root(spark: SparkSession, lake_dir: str, run_date: str) -> str:
+    """Where the dated run over the lake's archives writes."""
+    return output_root(spark, lake_dir, f"archive-run-{run_date}", [Lake(spark, lake_dir).archives])
 
 
 class DatedRun:
-    """The outputs of one run date under ``out_root``, written step by step."""
+    """The outputs of one run date under ``out_root``, written step by step.
+
+    ``raw_tables`` are the tables to store with every column they have, by
+    default those of ``inputs``.
+    """
 
     def __init__(self, spark: SparkSession, inputs: RunInputs, out_root: str, run_date: str,
-                 write_raw: bool = True, outcome_override: DataFrame | None = None):
+                 raw_tables: dict[str, DataFrame] | None = None, outcome_override: DataFrame | None = None):
         self.spark, self.inputs, self.root, self.run_date = spark, inputs, out_root, run_date
-        self.write_raw = write_raw
+        self.raw_tables = raw_tables
         self.outcome_override = outcome_override
         self.log = CommitLog(spark, out_root, run_date)
 
@@ -83,20 +106,17 @@ class DatedRun:
         overwrite_partitions(self._dated(summary), self.path("summary"), ["date_extraction"])
 
     def step_raw(self) -> None:
-        if not self.write_raw:
-            return
         valid = valid_feeds(self.read("status"))
-        for table, df in self.inputs.tables().items():
+        tables = self.inputs.tables() if self.raw_tables is None else self.raw_tables
+        for table, df in tables.items():
             rows = self._dated(df.join(valid, "dataset_id", "left_semi"))
             overwrite_partitions(rows, self.path(f"raw/{table}"), ["date_extraction", "dataset_id"])
 
     def step_unified(self) -> None:
         for table in GTFS_TABLES:
-            try:
+            if read_if_written(self.spark, self.path(f"raw/{table}")) is not None:
                 raw = self.read(f"raw/{table}")
-            except Exception:
-                continue
-            overwrite_partitions(self._dated(raw), self.path(f"unified/{table}"), ["date_extraction"])
+                overwrite_partitions(self._dated(raw), self.path(f"unified/{table}"), ["date_extraction"])
 
     def step_feed_stops(self) -> None:
         table = stop_route_table(self.inputs, statuses=self.read("status"))
@@ -123,16 +143,13 @@ class DatedRun:
         return self.read("status")
 
 
-def landed_inputs(spark: SparkSession, raw_root: str, run_date: str) -> RunInputs:
-    """Run inputs from tables landed by the archive ingest (partitioned by date and feed)."""
-    tables = {}
-    for table in GTFS_TABLES:
-        try:
-            df = read_partitioned(spark, f"{raw_root}/{table}").where(F.col("date_extraction") == run_date)
-        except Exception:
-            df = spark.createDataFrame([], "dataset_id string")
-        tables[table] = conform(df, table)
-    return RunInputs(tables, run_date)
+def landed_tables(spark: SparkSession, raw_root: str, run_date: str) -> dict[str, DataFrame]:
+    """The tables that the archive ingest landed for a date, with all their columns."""
+    found = {table: read_if_written(spark, f"{raw_root}/{table}") for table in GTFS_TABLES}
+    return {
+        table: df.where(F.col("date_extraction") == run_date).drop("date_extraction")
+        for table, df in found.items() if df is not None
+    }
 
 
 def snapshot_resume(spark, lake_dir, run_date=DEFAULT_RUN_DATE, stop_after=None):
@@ -140,14 +157,14 @@ def snapshot_resume(spark, lake_dir, run_date=DEFAULT_RUN_DATE, stop_after=None)
 
     Returns the feed outcomes as written.
     """
-    root = output_root(spark, lake_dir, f"snapshot-{run_date}")
+    root = lake_root(spark, lake_dir, run_date)
     inputs = RunInputs.from_lake(Lake(spark, lake_dir), run_date)
     return DatedRun(spark, inputs, root, run_date).run(stop_after=stop_after)
 
 
 def write_raw_tables(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Store valid feeds' tables partitioned by date and feed; returns rows per feed and table as written."""
-    root = output_root(spark, lake_dir, f"snapshot-{run_date}")
+    root = lake_root(spark, lake_dir, run_date)
     run = DatedRun(spark, RunInputs.from_lake(Lake(spark, lake_dir), run_date), root, run_date)
     run.run(stop_after="raw")
     parts = []
@@ -163,15 +180,14 @@ def write_raw_tables(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
 
 def unify_tables(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Stack each table over all feeds by column name; returns rows and feeds per unified table."""
-    root = output_root(spark, lake_dir, f"snapshot-{run_date}")
+    root = lake_root(spark, lake_dir, run_date)
     run = DatedRun(spark, RunInputs.from_lake(Lake(spark, lake_dir), run_date), root, run_date)
     run.run(stop_after="unified")
     parts = []
     for table in GTFS_TABLES:
-        try:
-            unified = run.read(f"unified/{table}")
-        except Exception:
+        if read_if_written(spark, run.path(f"unified/{table}")) is None:
             continue
+        unified = run.read(f"unified/{table}")
         parts.append(unified.agg(F.count_distinct("dataset_id").alias("n_feeds"), F.count(F.lit(1)).alias("n_rows"))
                      .select(F.lit(table).alias("table_name"), "n_feeds", "n_rows"))
     out = parts[0]
@@ -182,13 +198,11 @@ def unify_tables(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
 
 def write_stop_table(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Store the national station x route table of the run date; returns it as written."""
-    root = output_root(spark, lake_dir, f"snapshot-{run_date}")
+    root = lake_root(spark, lake_dir, run_date)
     run = DatedRun(spark, RunInputs.from_lake(Lake(spark, lake_dir), run_date), root, run_date)
     run.run()
-    try:
-        return run.read("stops")
-    except Exception:
-        return read_partitioned(spark, run.path("feed_stops")).limit(0).drop("date_extraction")
+    written = "stops" if read_if_written(spark, run.path("stops")) is not None else "feed_stops"
+    return run.read(written) if written == "stops" else run.read(written).limit(0)
 
 
 def snapshot_run(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
@@ -196,12 +210,18 @@ def snapshot_run(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
 
     Returns the outcome of every archive.
     """
+    root = archive_root(spark, lake_dir, run_date)
+    return archive_run(spark, Lake(spark, lake_dir).archives, root, run_date).run()
+
+
+def archive_run(spark: SparkSession, archives: DataFrame, root: str, run_date: str) -> DatedRun:
+    """The dated run of archives, which are landed under ``root`` first."""
     from quaylake.plans.ingest import ingest_archives
 
-    root = output_root(spark, lake_dir, f"archive-run-{run_date}")
-    lake = Lake(spark, lake_dir)
-    manifest = ingest_archives(lake.archives, f"{root}/landing", run_date)
+    manifest = ingest_archives(archives, f"{root}/landing", run_date)
     outcomes = manifest.select("dataset_id", F.col("error").alias("validation")).distinct()
-    inputs = landed_inputs(spark, f"{root}/landing/raw", run_date)
-    run = DatedRun(spark, inputs, root, run_date, write_raw=True, outcome_override=outcomes)
-    return run.run()
+    landed = landed_tables(spark, f"{root}/landing/raw", run_date)
+    nothing = spark.createDataFrame([], "dataset_id string")
+    tables = {table: conform(landed.get(table, nothing), table) for table in GTFS_TABLES}
+    inputs = RunInputs(tables, run_date, manifest_shape(manifest, tables["calendar_dates"], run_date))
+    return DatedRun(spark, inputs, root, run_date, raw_tables=landed, outcome_override=outcomes)

@@ -39,7 +39,7 @@ def _route_rows(r: RunInputs, mode_table: DataFrame) -> DataFrame:
         agencies.select("dataset_id", "agency_id", "agency_name", "agency_lang").distinct(),
         ["dataset_id", "agency_id"], "left",
     )
-    return named.join(mode_table, ["dataset_id", "route_id", "route_type"])
+    return modes.with_modes(named, mode_table)
 
 
 def _station_rows(stops: DataFrame, platform_fallback: bool = False) -> DataFrame:

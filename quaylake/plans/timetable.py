@@ -28,10 +28,14 @@ class RunInputs:
     is persisted once, on first use, memory first and spilling to disk.
     Lost executors recompute lost blocks from lineage.  ``release()`` frees
     them.
+
+    ``shape`` says which tables and columns each feed has where that is known
+    (see ``status.manifest_shape``); otherwise it is read off the values.
     """
 
-    def __init__(self, tables: dict[str, DataFrame], run_date: str):
+    def __init__(self, tables: dict[str, DataFrame], run_date: str, shape: DataFrame | None = None):
         self.run_date = run_date
+        self.shape = shape
         self.stops, self.routes, self.trips = tables["stops"], tables["routes"], tables["trips"]
         self.stop_times, self.agency = tables["stop_times"], tables["agency"]
         self.calendar, self.calendar_dates = tables["calendar"], tables["calendar_dates"]
@@ -72,7 +76,7 @@ class RunInputs:
     def feed_status(self) -> DataFrame:
         def build():
             facts = self.facts()
-            shape = status.feed_shape(self.tables(), self.run_date)
+            shape = self.shape if self.shape is not None else status.feed_shape(self.tables(), self.run_date)
             has_stops = self.stops.where(F.col("stop_id").isNotNull()).select("dataset_id")
             peak_feeds = facts.where(F.col("n_peak") > 0).select("dataset_id")
             return status.feed_status(shape, has_stops, self.services, peak_feeds, self.run_date)

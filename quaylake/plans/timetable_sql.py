@@ -83,7 +83,8 @@ principal AS (
                    CASE WHEN route_short_name IS NULL OR route_short_name = '' THEN route_long_name
                         ELSE route_short_name END AS route_short_name
               FROM routes WHERE route_id IS NOT NULL) rn USING (dataset_id, route_id)
-      JOIN modes m USING (dataset_id, route_id, route_type)
+      JOIN modes m ON m.dataset_id = rn.dataset_id AND m.route_id = rn.route_id
+                  AND m.route_type IS NOT DISTINCT FROM rn.route_type
      WHERE rn.route_short_name IS NOT NULL) x
   WHERE mode_rank = best)"""
 

@@ -10,6 +10,7 @@ outputs of a dated run are complete so that a restart redoes only the rest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
-def overwrite(df: DataFrame, path: str) -> None:
-    """Replace a whole Parquet output."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """One CSV output with a header, quotes escaped by doubling, blanks kept as they are."""
     (
@@ -44,14 +40,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def write_if_not_empty(df: DataFrame, path: str) -> bool:
-    """Write ``df`` only when it has a row (one cheap probe); returns whether it wrote."""
-    if df.isEmpty():
-        return False
-    overwrite(df, path)
-    return True
-
-
 class CommitLog:
     """Which outputs of a dated run are complete: one tiny Parquet partition per output."""
 
@@ -59,11 +47,8 @@ class CommitLog:
         self.spark, self.path, self.run_date = spark, f"{root}/_commits", run_date
 
     def done(self) -> set[str]:
-        try:
-            rows = read_partitioned(self.spark, self.path).where(F.col("run_date") == self.run_date).collect()
-        except Exception:
-            return set()
-        return {r.output for r in rows}
+        log = read_if_written(self.spark, self.path)
+        return set() if log is None else {r.output for r in log.where(F.col("run_date") == self.run_date).collect()}
 
     def commit(self, output: str) -> None:
         import datetime as dt
@@ -75,6 +60,16 @@ class CommitLog:
         overwrite_partitions(marker, self.path, ["run_date", "output"])
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The partitioned output at ``path``, or None if none was written; any other failure is raised."""
+    try:
+        return read_partitioned(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read a partitioned Parquet output keeping partition values as text.
 

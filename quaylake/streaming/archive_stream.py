@@ -31,13 +31,15 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files: int = 64) -
     )
 
 
-def table_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Archives arriving as rows of Parquet files (the archives table layout) in ``folder``."""
+def table_stream(spark: SparkSession, table: str, max_files: int = 1) -> DataFrame:
+    """Archives arriving as rows of the Parquet table ``table``, be it one file or a folder of part files.
+
+    A streaming source lists folders; written as a pattern, the path may also be a file.
+    """
     return (
         spark.readStream.schema(ARCHIVES_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", str(max_files))
-        .parquet(folder)
+        .parquet(f"{table[:-1]}[{table[-1]}]")
     )
 
 
@@ -62,7 +64,7 @@ def ingested_manifest(spark: SparkSession, out_root: str, run_date: str) -> Data
 def archive_stream_ingest(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Stream the lake's archives table through the ingest until caught up; returns the manifest."""
     root = output_root(spark, lake_dir, f"stream-{run_date}")
-    source = table_stream(spark, lake_dir, "archives.parquet")
+    source = table_stream(spark, f"{lake_dir.rstrip('/')}/archives.parquet")
     query = start_ingest(source, f"{root}/out", f"{root}/checkpoint", run_date)
     query.awaitTermination()
     return ingested_manifest(spark, f"{root}/out", run_date)
