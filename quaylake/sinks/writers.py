@@ -25,6 +25,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
+def rewritten(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+    """``df`` written as by ``overwrite_partitions``, and all that is then at ``path``, be it nothing."""
+    overwrite_partitions(df, path, partition_cols)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """One CSV output with a header, quotes escaped by doubling, blanks kept as they are."""
     (

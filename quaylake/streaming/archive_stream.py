@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quaylake import DEFAULT_RUN_DATE
 from quaylake.plans.ingest import ingest_archives
 from quaylake.plans.snapshot import output_root
-from quaylake.sinks.writers import read_partitioned
+from quaylake.sinks.writers import read_if_written
 from quaylake.sources.lake import ARCHIVES_SCHEMA
 
 
@@ -56,7 +56,11 @@ def start_ingest(stream: DataFrame, out_root: str, checkpoint: str, run_date: st
 
 def ingested_manifest(spark: SparkSession, out_root: str, run_date: str) -> DataFrame:
     """The manifest accumulated by the stream for ``run_date``."""
-    return read_partitioned(spark, f"{out_root}/manifest").where(F.col("date_extraction") == run_date).select(
+    schema = "dataset_id string, table_name string, columns array<string>, n_rows bigint, error string"
+    manifest = read_if_written(spark, f"{out_root}/manifest")
+    if manifest is None:
+        return spark.createDataFrame([], schema)
+    return manifest.where(F.col("date_extraction") == run_date).select(
         "dataset_id", "table_name", "columns", "n_rows", "error"
     )
 

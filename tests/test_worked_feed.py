@@ -77,3 +77,14 @@ def test_platform_fallback_names_dangling_station(spark, feed7):
     df = stop_routes.stop_route_table(_inputs(spark, feed7, "2026-10-26"), platform_fallback=True)
     row = df.where(F.col("stop_id") == "7_NOPE").first()
     assert (row.stop_name, row.stop_name_red, row.latitude) == ("Orphelin", "orphelin", 48.3)
+
+
+def test_route_without_type_stays(spark, tmp_path):
+    """One route has no type; it keeps its stations, with no mode label."""
+    routes = csv_rows("route_id,route_short_name,route_long_name,route_type", "L:1,A,centre,0", "L:2,B,navette,", "L3,C,flexo,3")
+    lake = write_lake(spark, str(tmp_path), {"7": {**FEED_7, "routes": routes}})
+    served = {row.route_id for row in timetable.station_routes(spark, lake).collect()}
+    assert {row.route_id: row.mode_label for row in timetable.principal_mode(spark, lake).collect()} == {
+        "L:1": "tramway", "L:2": None, "L3": "bus TAD"}
+    for job in (stop_routes.stop_routes, stop_routes.national_stops):
+        assert {row.route_id for row in job(spark, lake).collect()} == {f"7_{route}" for route in served}
