@@ -66,7 +66,7 @@ REQUIRED_COLUMNS = {
 }
 # Identifier columns namespaced with the feed id.
 ID_COLUMNS = {
-    "stops": ["stop_id"],
+    "stops": ["stop_id", "parent_station"],
     "routes": ["route_id", "agency_id"],
     "trips": ["trip_id", "route_id", "service_id"],
     "stop_times": ["trip_id", "stop_id"],

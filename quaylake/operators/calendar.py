@@ -32,8 +32,8 @@ def active_services(calendar: DataFrame, calendar_dates: DataFrame, run_date: st
     return weekly.unionByName(added).distinct().join(removed, ["dataset_id", "service_id"], "left_anti")
 
 
-def services_over_range(calendar: DataFrame, calendar_dates: DataFrame, first_day: str, n_days: int) -> DataFrame:
-    """Per feed and day of ``[first_day, first_day + n_days)``: number of running services.
+def services_by_day(calendar: DataFrame, calendar_dates: DataFrame, first_day: str, n_days: int) -> DataFrame:
+    """Running services (dataset_id, service_id, service_date) of ``n_days`` days; rows may repeat.
 
     Each calendar row expands to the window's days (a bounded generator, not a
     join), so the work grows linearly with the calendars.
@@ -58,7 +58,12 @@ def services_over_range(calendar: DataFrame, calendar_dates: DataFrame, first_da
     )
     added = exceptions.where(F.col("exception_type") == ADDED).select("dataset_id", "service_id", "service_date")
     removed = exceptions.where(F.col("exception_type") == REMOVED).select("dataset_id", "service_id", "service_date")
-    running = weekly.unionByName(added).join(removed, ["dataset_id", "service_id", "service_date"], "left_anti")
+    return weekly.unionByName(added).join(removed, ["dataset_id", "service_id", "service_date"], "left_anti")
+
+
+def services_over_range(calendar: DataFrame, calendar_dates: DataFrame, first_day: str, n_days: int) -> DataFrame:
+    """Per feed and day of ``[first_day, first_day + n_days)``: number of running services."""
+    running = services_by_day(calendar, calendar_dates, first_day, n_days)
     return running.groupBy("dataset_id", "service_date").agg(F.count_distinct("service_id").alias("n_services"))
 
 

@@ -96,6 +96,18 @@ def fetch_archives(catalog_rows: DataFrame, stored: DataFrame, landing: str, tim
     return already.unionByName(fetched)
 
 
+def fetch_plan(spark, lake_dir):
+    """Per kept resource: whether its archive is stored, and the addresses to try for it, in order."""
+    lake = Lake(spark, lake_dir)
+    found = report.flat_catalog(lake.portal_listing, DEFAULT_RUN_DATE).where(F.col("resources_id").isNotNull())
+    urls = F.array_compact(F.array("resources_url", "resources_original_url"))
+    first = found.groupBy("resources_id").agg(F.min_by(urls, F.struct("listing_pos", "res_index")).alias("urls"))
+    stored = discover_feeds(lake.archives).select(F.col("dataset_id").alias("stored_id")).distinct()
+    return first.join(stored, F.col("resources_id").cast("string") == F.col("stored_id"), "left").select(
+        "resources_id", F.col("stored_id").isNotNull().alias("is_stored"), "urls"
+    )
+
+
 def fetch_archives_job(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Fetch every kept catalog resource's archive that is not stored yet, into the run's landing folder."""
     lake = Lake(spark, lake_dir)

@@ -123,10 +123,10 @@ class DatedRun:
         overwrite_partitions(table, self.path("feed_stops"), ["date_extraction"])
 
     def step_stops(self) -> None:
-        per_feed = read_partitioned(self.spark, self.path("feed_stops")).where(
-            F.col("date_extraction") == self.run_date
-        )
-        table = national.national_stops(per_feed)
+        per_feed = read_if_written(self.spark, self.path("feed_stops"))
+        if per_feed is None:  # no feed has a station-route row
+            return
+        table = national.national_stops(per_feed.where(F.col("date_extraction") == self.run_date))
         if not table.isEmpty():
             overwrite_partitions(table, self.path("stops"), ["date_extraction"])
 
