@@ -25,15 +25,12 @@ CALL_COLUMNS = ["trip_id", "stop_id", "stop_sequence", "arrival_time", "pickup_t
 def calls(stop_times: DataFrame) -> DataFrame:
     """Distinct calls (the six call columns) with a trip and a stop id.
 
-    Hash-partitioned on (dataset_id, trip_id) before the distinct: that
-    partitioning also satisfies the distinct (its keys are a subset), so the
-    largest table is shuffled once for both the de-duplication and the join
-    to trips.
+    A join on (dataset_id, trip_id) before it leaves a partitioning that also
+    satisfies the distinct (its keys are a subset).
     """
     return (
         stop_times.where(F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull())
         .select("dataset_id", *CALL_COLUMNS)
-        .repartition("dataset_id", "trip_id")
         .distinct()
     )
 
@@ -68,12 +65,20 @@ def active_trips_routes(trips: DataFrame, routes: DataFrame, services: DataFrame
 
 
 def _call_rows(stop_times: DataFrame, trips: DataFrame, routes: DataFrame, services: DataFrame) -> DataFrame:
+    """Distinct calls of running trips.
+
+    The largest table meets the running trips first: where they fit a broadcast,
+    only their calls are shuffled for the distinct; where they don't, the join's
+    own shuffle serves the distinct and the second join too.
+    """
+    running = active_trips(trips, services, routes)
+    stop_times = stop_times.join(running.select("dataset_id", "trip_id"), ["dataset_id", "trip_id"], "left_semi")
     pickup = F.coalesce("pickup_type", F.lit(REGULAR_STOP))
     drop = F.coalesce("drop_off_type", F.lit(REGULAR_STOP))
     hour = arrival_hour(F.col("arrival_time"))
     return (
         calls(stop_times)
-        .join(active_trips(trips, services, routes), ["dataset_id", "trip_id"])
+        .join(running, ["dataset_id", "trip_id"])
         .select(
             "dataset_id", "stop_id", "route_id", "stop_sequence", hour.alias("hour"),
             (hour.isin(*PEAK_HOURS) & ((pickup == REGULAR_STOP) | (drop == REGULAR_STOP))).alias("peak"),
