@@ -51,7 +51,7 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def texts(array: pa.Array, rows: int = 500) -> Iterator[list[str]]:
+def texts(array: pa.Array, rows: int = 100) -> Iterator[list[str]]:
     """The strings of an Arrow array, a few at a time so that few are held as Python objects."""
     for start in range(0, len(array), rows):
         yield [text or "" for text in array.slice(start, rows).to_pylist()]
