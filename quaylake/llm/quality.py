@@ -7,11 +7,13 @@ together.  Forward-backward gives each line's chance of being good, and the mean
 of these chances, weighted by the lines' lengths, is the document's quality.
 
 The weights are fitted to labelled documents, whose lines take the document's
-label.  A null or empty text is one empty line.  Nothing but the text counts.
+label.  Without labels of both kinds nothing tells good from bad, and every text
+counts as good.  A null or empty text is one empty line.  Nothing but the text counts.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +23,11 @@ from pyspark.sql import functions as F
 
 from quaylake.llm.tables import read, texts, whole_text
 
-#: At most so many labelled documents, none longer than so many characters, are used to fit the weights.
+#: At most so many labelled documents are used to fit the weights.
 TRAINING_DOCUMENTS = 4_000
+#: Of a document longer than this, only a stretch of so many characters from its middle is used.
 TRAINING_LENGTH = 50_000
+STRETCH_LENGTH = 5_000
 GOOD = 0.7
 FIT_STEPS = 150
 
@@ -149,12 +153,18 @@ def labelled_sample_ids(labels: DataFrame, label: str, documents: int) -> DataFr
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Weights fitted to ``labels`` (doc_id, quality); without any labels, weights that rate all texts alike."""
-    chosen = F.broadcast(labelled_sample_ids(labels, "quality", TRAINING_DOCUMENTS))
-    short = docs.select("doc_id", "text").filter(F.length("text") <= TRAINING_LENGTH)
-    sample = short.join(chosen, "doc_id").orderBy("doc_id").toPandas()
-    if sample.empty:
-        return np.zeros(3 * TRAITS * VALUES), np.zeros((2, 2))
+    """Weights fitted to those ``labels`` (doc_id, quality) that ``docs`` has texts for.
+
+    Unless there are good and bad ones among them, the weights find every text good.
+    """
+    present = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = F.broadcast(labelled_sample_ids(present, "quality", TRAINING_DOCUMENTS))
+    middle = F.substring(whole_text(), (F.length("text") / 2).cast("int"), F.lit(STRETCH_LENGTH))
+    text = F.when(F.length("text") > TRAINING_LENGTH, middle).otherwise(whole_text())
+    sample = docs.select("doc_id", text.alias("text")).join(chosen, "doc_id").orderBy("doc_id").toPandas()
+    if sample["label"].nunique() < 2:
+        warnings.warn("No labels of both good and bad documents: every text counts as good", stacklevel=2)
+        return np.full(3 * TRAITS * VALUES, 60 / (3 * TRAITS)), np.zeros((2, 2))
     traits, _, lines = line_traits(sample["text"].tolist())
     return fit(traits, lines, sample["label"].to_numpy())
 

@@ -62,6 +62,23 @@ def test_quality_of_odd_texts(docs):
     assert quality.keep_good(docs(ODD).limit(0), labels).count() == 0
 
 
+def test_quality_is_learnt_from_long_texts_and_present_documents(docs, spark, monkeypatch):
+    """Most labels are of documents that aren't there, and those that are there are long."""
+    monkeypatch.setattr(quality, "TRAINING_DOCUMENTS", 40)
+    good, bad = "The ferry leaves the quay at noon.\n" * 2000, "#### $$ 0101 ||\n" * 4000
+    table = docs([(place, bad if place % 2 else good) for place in range(20)])
+    labels = spark.range(2000).selectExpr("id AS doc_id", "int(1 - id % 2) AS quality")
+    kept = quality.keep_good(table, labels).select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(0, 20, 2))
+
+
+def test_all_documents_stay_if_no_label_tells_good_from_bad(docs):
+    labels = docs(["a", "b"]).selectExpr("doc_id", "0 AS quality")
+    for known in (labels.limit(0), labels, labels.selectExpr("doc_id + 100 AS doc_id", "quality")):
+        with pytest.warns(UserWarning, match="good and bad"):
+            assert quality.keep_good(docs(ODD), known).count() == len(ODD)
+
+
 def test_clauses_weigh_more_than_words(docs):
     """The sentences are made up for this test."""
     grammar = toxicity.grammar(toxicity.Model().insults)
