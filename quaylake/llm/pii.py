@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaylake.llm.quality import one_per_id
 from quaylake.llm.tables import read, texts, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -252,7 +253,7 @@ def train(docs: DataFrame) -> np.ndarray:
     """Weights fitted to documents with digits or an @, chosen by a hash of their ids."""
     telling = docs.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= TRAINING_LENGTH))
     chosen = telling.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    sample = telling.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").select("text").toPandas()
+    sample = one_per_id(telling.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).toPandas()
     return fit(sample["text"].tolist())
 
 

@@ -152,6 +152,12 @@ def labelled_sample_ids(labels: DataFrame, label: str, documents: int) -> DataFr
     )
 
 
+def one_per_id(sample: DataFrame) -> DataFrame:
+    """One row of ``sample`` for each doc_id, chosen by a hash of its text, in the order of the ids."""
+    others = [F.any_value(name).alias(name) for name in sample.columns if name not in ("doc_id", "text")]
+    return sample.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text"), *others).orderBy("doc_id")
+
+
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Weights fitted to those ``labels`` (doc_id, quality) that ``docs`` has texts for.
 
@@ -161,7 +167,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     chosen = F.broadcast(labelled_sample_ids(present, "quality", TRAINING_DOCUMENTS))
     middle = F.substring(whole_text(), (F.length("text") / 2).cast("int"), F.lit(STRETCH_LENGTH))
     text = F.when(F.length("text") > TRAINING_LENGTH, middle).otherwise(whole_text())
-    sample = docs.select("doc_id", text.alias("text")).join(chosen, "doc_id").orderBy("doc_id").toPandas()
+    sample = one_per_id(docs.select("doc_id", text.alias("text")).join(chosen, "doc_id")).toPandas()
     if sample["label"].nunique() < 2:
         warnings.warn("No labels of both good and bad documents: every text counts as good", stacklevel=2)
         return np.full(3 * TRAITS * VALUES, 60 / (3 * TRAITS)), np.zeros((2, 2))

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from quaylake.llm import quality, toxicity
+from quaylake.llm import pii, quality, toxicity
 from quaylake.llm.tables import read
 
 ODD = [None, "", "\n\n\n", "x", "!!!! " * 3000, "one line\r\nanother", " \x00\x1f"]
@@ -79,6 +79,17 @@ def test_all_documents_stay_if_no_label_tells_good_from_bad(docs):
             assert quality.keep_good(docs(ODD), known).count() == len(ODD)
 
 
+def test_a_repeated_id_gives_one_training_text(docs, monkeypatch):
+    """The addresses are made up for this test."""
+    sizes = []
+    monkeypatch.setattr(quality, "fit", lambda traits, lines, labels: sizes.append(len(lines)))
+    monkeypatch.setattr(pii, "fit", lambda batch: sizes.append(len(batch)))
+    table = docs([(place % 2, f"mail a{place}@b.example") for place in range(100)])
+    quality.train(table, docs(["a", "b"]).selectExpr("doc_id", "doc_id AS quality"))
+    pii.train(table)
+    assert sizes == [2, 2]
+
+
 def test_clauses_weigh_more_than_words(docs):
     """The sentences are made up for this test."""
     grammar = toxicity.grammar(toxicity.Model().insults)
