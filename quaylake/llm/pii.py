@@ -2,8 +2,8 @@
 
 Fixed patterns find e-mail addresses, IP addresses, card and telephone numbers.
 A semi-Markov conditional random field finds more of the same kinds: it scores
-whole candidate spans, of up to ``MOST_ATOMS`` neighbouring pieces of text that
-hold a digit or an @, by what the span looks like as a whole, and dynamic
+whole candidate spans, of one or more neighbouring pieces of text that hold a
+digit or an @, by what the span looks like as a whole, and dynamic
 programming picks boundaries and kinds together.  It learns from spans that the
 fixed patterns find, so it also knows those that miss one of a pattern's demands
 but otherwise look alike.  A span of the model never replaces or overlaps one of
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +34,12 @@ NONE = len(KINDS)
 #: At most so many documents with digits or an @, none longer than so many characters, are used to fit the model.
 TRAINING_DOCUMENTS = 3_000
 TRAINING_LENGTH = 50_000
-MOST_ATOMS = 5
-MOST_LENGTH = 80
+#: The longest numbers have so many digits, and each may be a piece of its own.
+MOST_DIGITS = 19
+#: The longest e-mail addresses have so many characters.
+MOST_LENGTH = 320
+#: Candidates of a text that are scored at once.
+SCORED_AT_ONCE = 10_000
 #: How much likelier than none a span of the model must be, as a logarithm.
 MARGIN = 2.0
 
@@ -116,32 +121,34 @@ def span_traits(text: str, atoms: int) -> list[int]:
     return traits + [19 + place for place, check in enumerate(checks) if check]
 
 
-def regions(text: str) -> Iterator[Region]:
-    """Runs of atoms that one white-space character parts."""
+def runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Starts and ends of atoms, in runs that one white-space character parts."""
     run: list[tuple[int, int]] = []
     for atom in ATOM.finditer(text):
         if run and atom.start() != run[-1][1] + 1:
-            yield region(text, run)
+            yield run
             run = []
         run.append(atom.span())
     if run:
-        yield region(text, run)
+        yield run
 
 
-def region(text: str, atoms: list[tuple[int, int]]) -> Region:
-    candidates = []
+def candidates(text: str, atoms: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, list[int]]]:
+    """All spans of a run that can be personal data, and each single atom."""
+    digits = [len(digits_of(text[start:end])) for start, end in atoms]
     for first in range(len(atoms)):
-        for last in range(first, min(first + MOST_ATOMS, len(atoms))):
+        held = 0
+        for last in range(first, min(first + MOST_DIGITS, len(atoms))):
             start, end = atoms[first][0], atoms[last][1]
-            if end - start > MOST_LENGTH:
+            held += digits[last]
+            if end - start > MOST_LENGTH or (first != last and held > MOST_DIGITS):
                 if first == last:
-                    candidates.append((first, last, start, end, [0]))
+                    yield first, last, start, end, [0]
                 break
             inner = text[start:end]
             start += len(inner) - len(inner.lstrip(AROUND))
             inner = inner.strip(AROUND)
-            candidates.append((first, last, start, start + len(inner), span_traits(inner, last - first + 1) if inner else [0]))
-    return Region(len(atoms), candidates)
+            yield first, last, start, start + len(inner), span_traits(inner, last - first + 1) if inner else [0]
 
 
 def kind_scores(found: list[Region], weights: np.ndarray) -> np.ndarray:
@@ -173,13 +180,20 @@ def fit(batch: list[str], steps: int = 60) -> np.ndarray:
     found, wanted = [], []
     for text in batch:
         known = {(span.start, span.end): span.kind for span in pattern_spans(text)}
-        for one in regions(text):
+        inside = np.zeros(len(text), bool)
+        for start, end in known:
+            inside[start:end] = True
+        for atoms in runs(text):
+            one = Region(len(atoms), list(candidates(text, atoms)))
             covered = {
                 atom: (place, known[start, end])
                 for place, (first, last, start, end, _) in enumerate(one.candidates)
                 if (start, end) in known
                 for atom in range(first, last + 1)
             }
+            # Pieces of a span that is no candidate are neither that span nor none.
+            if any(place not in covered and inside[start:end].any() for place, (start, end) in enumerate(atoms)):
+                continue
             cells = np.zeros((len(one.candidates), NONE + 1))
             for place, (first, last, *_) in enumerate(one.candidates):
                 if covered.get(first, (None,))[0] == place:
@@ -207,15 +221,17 @@ def fit(batch: list[str], steps: int = 60) -> np.ndarray:
 def model_spans(text: str, weights: np.ndarray, taken: list[Span]) -> list[Span]:
     """The best cut of each region into spans, without those that overlap ``taken``."""
     spans, place = [], 0
-    for one in regions(text):
-        scores = kind_scores([one], weights)
-        scores[:, :NONE] -= MARGIN
-        best: list[tuple[float, tuple | None]] = [(0.0, None)] + [(-np.inf, None)] * one.atoms
-        kinds, highest = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
-        for (first, last, start, end, _), kind, score in zip(one.candidates, kinds, highest):
-            if best[first][0] + score > best[last + 1][0]:
-                best[last + 1] = (best[first][0] + score, (first, Span(start, kind, end)))
-        at, cut = one.atoms, []
+    for atoms in runs(text):
+        best: list[tuple[float, tuple | None]] = [(0.0, None)] + [(-np.inf, None)] * len(atoms)
+        options = candidates(text, atoms)
+        while part := list(islice(options, SCORED_AT_ONCE)):
+            scores = kind_scores([Region(len(atoms), part)], weights)
+            scores[:, :NONE] -= MARGIN
+            kinds, highest = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
+            for (first, last, start, end, _), kind, score in zip(part, kinds, highest):
+                if best[first][0] + score > best[last + 1][0]:
+                    best[last + 1] = (best[first][0] + score, (first, Span(start, kind, end)))
+        at, cut = len(atoms), []
         while at:
             at, span = best[at][1]
             cut.append(span)

@@ -78,6 +78,20 @@ def test_model_finds_what_patterns_find_and_more():
     assert pii.model_spans(text, weights, pii.pattern_spans(text)) == []
 
 
+def test_model_finds_numbers_of_many_pieces():
+    some = random.Random(5)
+    pairs = lambda count: " ".join("".join(some.choices("0123456789", k=2)) for _ in range(count))
+    texts = [f"call +33 6 {pairs(4)} now, room {pairs(1)}" for _ in range(300)]
+    assert pii.model_spans("call 0033 6 12 34 56 78 now", pii.fit(texts), []) == [(5, 3, 23)]
+    digits = " ".join("4111111111111111")
+    assert (0, 15, 0, len(digits)) in {tuple(option[:4]) for option in pii.candidates(digits, next(pii.runs(digits)))}
+
+
+def test_pieces_of_unreachable_spans_are_not_taught_as_none():
+    """The dash parts the number's pieces, so no candidate is the whole number."""
+    assert not pii.fit(["+49 30 - 1234567"] * 50).any()
+
+
 def test_personal_data_of_odd_texts(docs):
     table = docs([None, "", "1" * 30_000, "a@" * 20_000, "é 10.0.0.1"])
     rows = table.select(pii.find_spans(pii.whole_text(), pii.train(table)).alias("found")).select("found.*").collect()
