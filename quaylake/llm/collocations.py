@@ -38,7 +38,7 @@ TOP = 2000
 #: A phrase goes if a longer one that holds it has this share of its count, in percent.
 COVERED_PERCENT = 50
 #: Text that a task counts at once, and text per range of states.
-BLOCK_BYTES = RANGE_BYTES = 8_000_000
+BLOCK_BYTES = RANGE_BYTES = 6_000_000
 
 WORD, BLANK, BREAK = range(3)
 KINDS = np.full(256, WORD, np.uint8)
@@ -55,18 +55,20 @@ def summed(columns: list[np.ndarray], weights: np.ndarray) -> tuple[list[np.ndar
         if span * width >= 2**63:
             values, code = np.unique(code, return_inverse=True)
             span = len(values)
-        code, span = code * width + column, span * width
+        code *= width
+        code += column
+        span *= width
     order = np.argsort(code, kind="stable")
     code = code[order]
     first = np.flatnonzero(np.append(True, code[1:] != code[:-1])[: len(code)])
-    return [column[order[first]] for column in columns], np.add.reduceat(weights[order], first) if len(first) else weights
+    return [column[order[first]] for column in columns], np.add.reduceat(weights[order], first, dtype=np.int64) if len(first) else weights
 
 
 def ranked(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Each value's place in the sorted distinct values, and those."""
     encoded = values.dictionary_encode()
     order = pc.array_sort_indices(encoded.dictionary)
-    place = np.empty(len(order), np.int64)
+    place = np.empty(len(order), np.int32)
     place[order.to_numpy()] = np.arange(len(order))
     return place[encoded.indices.to_numpy()], encoded.dictionary.take(order)
 
@@ -88,7 +90,7 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     follows = np.zeros(len(begins), bool)
     follows[1:] = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
     letters = LOWER[raw[inside]]
-    ends = np.append(np.cumsum(inside)[begins] - 1, len(letters)).astype(np.int64)
+    ends = np.append(np.cumsum(inside, dtype=np.int32)[begins] - 1, len(letters)).astype(np.int64)
     words = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
     return words, text, follows
 
@@ -124,16 +126,16 @@ class Transducer:
         word, words = ranked(words)
         word, lang = word + 1, lang[text]
         columns: list[list[np.ndarray]] = [[] for _ in range(max_words + 1)]
-        start = np.arange(len(word))
+        start = np.arange(len(word), dtype=np.int32)
         for size in range(1, max_words + 1):
             if size > 1:
                 start = start[start + size <= len(word)]
                 start = start[follows[start + size - 1]]
             columns[0].append(lang[start])
             for place in range(max_words):
-                columns[place + 1].append(word[start + place] if place < size else np.zeros(len(start), np.int64))
+                columns[place + 1].append(word[start + place] if place < size else np.zeros(len(start), np.int32))
         phrases = [np.concatenate(parts) for parts in columns]
-        return cls.build(langs, words, phrases, np.ones(len(phrases[0]), np.int64))
+        return cls.build(langs, words, phrases, np.ones(len(phrases[0]), np.int32))
 
     @classmethod
     def union(cls, parts: list[Transducer]) -> Transducer:
@@ -152,7 +154,7 @@ class Transducer:
     def phrases(self) -> tuple[list[np.ndarray], np.ndarray]:
         """Each phrase as a language and words, and its count."""
         columns = [np.concatenate([column, np.repeat(column, self.n_arcs)]) for column in self.states]
-        last = np.concatenate([np.zeros(len(self.weights), np.int64), self.labels])
+        last = np.concatenate([np.zeros(len(self.weights), np.int32), self.labels])
         return [*columns, last], np.concatenate([self.weights, self.arc_weights])
 
     def cut(self, ranges: int) -> Iterator[tuple[int, Transducer]]:
@@ -189,8 +191,8 @@ class Transducer:
 
     @classmethod
     def from_row(cls, langs: list[str], words: bytes, states: bytes, arcs: bytes, max_words: int) -> Transducer:
-        *columns, weights, n_arcs = np.frombuffer(states, np.int32).reshape(max_words + 2, -1).astype(np.int64)
-        labels, arc_weights = np.frombuffer(arcs, np.int32).reshape(2, -1).astype(np.int64)
+        *columns, weights, n_arcs = np.frombuffer(states, np.int32).reshape(max_words + 2, -1)
+        labels, arc_weights = np.frombuffer(arcs, np.int32).reshape(2, -1)
         names = pc.split_pattern(pa.array([words], pa.large_binary()), b"\n").flatten()
         return cls(pa.array(langs, pa.string()), names, columns, weights, n_arcs, labels, arc_weights)
 
