@@ -1,7 +1,7 @@
 """Vehicle calls of the run date: the fact table behind the station x route job.
 
 An *event* is one distinct stop_times row of an active trip, matched with a
-stops row of its stop and a route that exists, all within one feed.  The raw
+distinct stops row of its stop and a route that exists, all within one feed.  The raw
 event set is never materialised.  Calls are joined to active trips on
 (dataset_id, trip_id) -- a key with ~20 rows each, so even a feed holding a
 third of all calls spreads evenly -- and immediately pre-aggregated to one row
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quaylake.functions.codes import arrival_hour
 from quaylake.functions.lookups import ON_REQUEST_STOP, PEAK_HOURS, REGULAR_STOP
-from quaylake.operators.stations import stop_multiplicity, stops_with_station
+from quaylake.operators.stations import stop_multiplicity
 
 CALL_COLUMNS = ["trip_id", "stop_id", "stop_sequence", "arrival_time", "pickup_type", "drop_off_type"]
 
@@ -40,18 +40,16 @@ def route_ids(routes: DataFrame) -> DataFrame:
 
 
 def active_trips(trips: DataFrame, services: DataFrame, routes: DataFrame) -> DataFrame:
-    """(dataset_id, trip_id, route_id) per distinct active (trip, route, service) whose route exists.
+    """Distinct (dataset_id, trip_id, route_id) with a running service and a route that exists.
 
-    A trip listed under two running services appears twice and its calls
-    count twice, as in the station x route job.
+    A trip listed under two running services runs once.
     """
     return (
         trips.where(F.col("trip_id").isNotNull())
-        .select("dataset_id", "trip_id", "route_id", "service_id")
         .join(services, ["dataset_id", "service_id"], "left_semi")
         .join(route_ids(routes), ["dataset_id", "route_id"], "left_semi")
-        .distinct()
         .select("dataset_id", "trip_id", "route_id")
+        .distinct()
     )
 
 
@@ -93,7 +91,7 @@ def platform_facts(stop_times: DataFrame, trips: DataFrame, routes: DataFrame, s
 
     ``n_events``, ``n_peak`` (arrival hour 7 or 8 with a regular pickup or
     drop-off) and ``n_on_request`` (drop-off type '2'), each multiplied by the
-    number of stops rows giving that platform and station.
+    number of distinct stops rows giving that platform and station.
     """
     per_platform = (
         _call_rows(stop_times, trips, routes, services)
@@ -163,7 +161,7 @@ def calls_by_hour(stop_times: DataFrame, trips: DataFrame, routes: DataFrame, se
         .groupBy("dataset_id", "stop_id", "hour")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    stop_rows = stops_with_station(stops).groupBy("dataset_id", "stop_id").agg(F.count(F.lit(1)).alias("m"))
+    stop_rows = stop_multiplicity(stops).groupBy("dataset_id", "stop_id").agg(F.sum("n_stop_rows").alias("m"))
     return (
         per_stop.join(stop_rows, ["dataset_id", "stop_id"])
         .groupBy("dataset_id", "hour")

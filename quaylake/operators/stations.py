@@ -40,13 +40,13 @@ def station_attributes(stops: DataFrame) -> DataFrame:
 
 
 def stop_multiplicity(stops: DataFrame) -> DataFrame:
-    """(dataset_id, stop_id, station_id, n_stop_rows): how many stops rows give that pair.
+    """(dataset_id, stop_id, station_id, n_stop_rows): how many different stops rows give that pair.
 
-    Calls are counted once per matching stops row, so the count is kept rather
+    Calls are counted once per different stops row, so the count is kept rather
     than the rows: the fact table is joined to this narrow, pre-aggregated side.
     """
     return (
-        stops_with_station(stops)
+        stops_with_station(stops.distinct())
         .groupBy("dataset_id", "stop_id", "station_id")
         .agg(F.count(F.lit(1)).alias("n_stop_rows"))
     )

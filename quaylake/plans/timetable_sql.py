@@ -27,14 +27,14 @@ _HOUR = ("CASE WHEN regexp_matches(trim(split_part({t}, ':', 1)), '^[+-]?[0-9]+$
 _EVENTS = _SERVICES + f""",
 e AS (SELECT DISTINCT dataset_id, trip_id, stop_id, stop_sequence, arrival_time, pickup_type, drop_off_type
         FROM stop_times WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL),
-t AS (SELECT DISTINCT tr.dataset_id, tr.trip_id, tr.route_id, tr.service_id
+t AS (SELECT DISTINCT tr.dataset_id, tr.trip_id, tr.route_id
         FROM trips tr JOIN svc USING (dataset_id, service_id)),
 r AS (SELECT DISTINCT dataset_id, route_id FROM routes WHERE route_id IS NOT NULL),
 ev AS (
   SELECT e.*, t.route_id, {_HOUR.format(t='e.arrival_time')} AS hour,
          CASE WHEN s.parent_station IS NOT NULL AND s.parent_station <> '' THEN s.parent_station
               ELSE s.stop_id END AS station_id
-    FROM e JOIN stops s ON s.dataset_id = e.dataset_id AND s.stop_id = e.stop_id
+    FROM e JOIN (SELECT DISTINCT * FROM stops) s ON s.dataset_id = e.dataset_id AND s.stop_id = e.stop_id
            JOIN t ON t.dataset_id = e.dataset_id AND t.trip_id = e.trip_id
            JOIN r ON r.dataset_id = t.dataset_id AND r.route_id = t.route_id),
 sr AS (SELECT DISTINCT dataset_id, station_id, route_id FROM ev),

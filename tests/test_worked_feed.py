@@ -88,3 +88,17 @@ def test_route_without_type_stays(spark, tmp_path):
         "L:1": "tramway", "L:2": None, "L3": "bus TAD"}
     for job in (stop_routes.stop_routes, stop_routes.national_stops):
         assert {row.route_id for row in job(spark, lake).collect()} == {f"7_{route}" for route in served}
+
+
+def test_repeats_count_once(spark, tmp_path):
+    """A stop listed twice alike, one listed with two names, and a trip under two running services."""
+    stops = FEED_7["stops"] + [FEED_7["stops"][1], {**FEED_7["stops"][2], "stop_name": "quai deux"}]
+    feed = {**FEED_7, "stops": stops, "trips": FEED_7["trips"] + csv_rows("trip_id,route_id,service_id", "t1,L:1,V"),
+            "calendar_dates": csv_rows("service_id,date,exception_type", "V,20261026,1")}
+    lake = write_lake(spark, str(tmp_path), {"7": feed})
+    events = {(row.stop_id, row.route_id): row.n_events for row in timetable.stop_events(spark, lake).collect()}
+    assert events == {("Q1", "L:1"): 2, ("X", "L:1"): 1, ("Q2", "L:1"): 2, ("Q1", "L:2"): 1, ("Q2", "L3"): 2}
+    hours = {row.hour: row.n_events for row in timetable.calls_by_hour(spark, lake).collect()}
+    assert hours == {7: 5, 8: 1, 9: 2}
+    peaks = {(row.station_id, row.route_id): row.freq_ppm_max for row in timetable.peak_frequency(spark, lake).collect()}
+    assert peaks == {("SA:1", "L:1"): 2, ("NOPE", "L:1"): 1, ("SA:1", "L:2"): 1, ("SA:1", "L3"): 0}
