@@ -55,6 +55,18 @@ def arrival_hour(time_text: Column) -> Column:
     return F.when(head.rlike(_SIGNED_INTEGER), head.try_cast("int"))
 
 
+def clock_seconds(time_text: Column) -> Column:
+    """Seconds after midnight of 'H:MM:SS' or 'HH:MM:SS', hours past 23 too; null for other text."""
+    hours, minutes, seconds = (F.split_part(time_text, F.lit(":"), F.lit(part)).cast("bigint") for part in (1, 2, 3))
+    return F.when(time_text.rlike("^[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]$"), hours * 3600 + minutes * 60 + seconds)
+
+
+def whole_number(text: Column) -> Column:
+    """The integer that a text with outer blanks ignored is, else null."""
+    plain = strip_blanks(text)
+    return F.when(plain.rlike(_SIGNED_INTEGER), plain.try_cast("bigint"))
+
+
 def report_date(yyyymmdd: Column) -> Column:
     """'20261026' -> '26/10/2026'; anything that is not a real YYYYMMDD date -> null."""
     text = strip_blanks(yyyymmdd)

@@ -11,7 +11,6 @@ storage, which also cuts the lineage between steps.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from quaylake.operators import national
 from quaylake.operators.status import manifest_shape, valid_feeds
 from quaylake.plans.stop_routes import stop_route_table
 from quaylake.plans.timetable import RunInputs
-from quaylake.session import NO_FEED_PRUNING, checkpoint_dir, ensure_checkpoint_dir, session_conf
+from quaylake.session import NO_FEED_PRUNING, session_conf, shared_folder
 from quaylake.sinks.writers import CommitLog, overwrite_partitions, read_if_written, read_partitioned
 from quaylake.sources.lake import Lake, conform
 
@@ -40,9 +39,7 @@ def output_root(spark: SparkSession, source: str, job: str, inputs: list[DataFra
     and so are the files of ``inputs``: a run over changed files starts anew and
     keeps nothing of an earlier one, while a stopped run finds its own outputs.
     """
-    base = spark.conf.get("quaylake.output.dir", None) or checkpoint_dir(spark)
-    if not base:
-        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="quaylake-"))
+    base = spark.conf.get("quaylake.output.dir", None) or shared_folder(spark)
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     root = f"{base.rstrip('/')}/quaylake/{job}/{tag}"
     return f"{root}/{file_state(inputs)}" if inputs else root

@@ -24,6 +24,10 @@ svc AS (
 _HOUR = ("CASE WHEN regexp_matches(trim(split_part({t}, ':', 1)), '^[+-]?[0-9]+$') "
          "THEN TRY_CAST(trim(split_part({t}, ':', 1)) AS INTEGER) END")
 
+#: Seconds after midnight of a clock text, which ``format`` puts in for ``time``.
+CLOCK_SECONDS = ("CASE WHEN regexp_full_match({time}, '[0-9]{{1,2}}:[0-5][0-9]:[0-5][0-9]') THEN split_part({time}, ':', 1)::BIGINT * 3600 "
+                 "+ split_part({time}, ':', 2)::BIGINT * 60 + split_part({time}, ':', 3)::BIGINT END")
+
 _EVENTS = _SERVICES + f""",
 e AS (SELECT DISTINCT dataset_id, trip_id, stop_id, stop_sequence, arrival_time, pickup_type, drop_off_type
         FROM stop_times WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL),

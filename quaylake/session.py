@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: adaptive execution re-plans
 # joins from runtime sizes (broadcast only below the threshold, skew splitting
@@ -52,6 +54,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share: the cluster's checkpoint folder, or in a local session a new one."""
+    if not checkpoint_dir(spark) and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    return ensure_checkpoint_dir(spark, checkpoint_dir(spark) or tempfile.mkdtemp(prefix="quaylake-"))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read from there, which cuts its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 class session_conf:
     """Temporarily set SQL confs for the actions run inside the block, then restore them."""
 

@@ -64,6 +64,10 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         return self._read(name, timetable_schema(name))
 
+    def with_regional(self, name: str) -> DataFrame:
+        """A timetable table of the local feeds and of the regional aggregates."""
+        return self.table(name).unionByName(self._read(f"regional_{name}", timetable_schema(name)))
+
     @property
     def stops(self) -> DataFrame:
         return self.table("stops")

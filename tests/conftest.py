@@ -6,7 +6,8 @@ import pytest
 from quaylake.session import local_session
 
 LAKE_TABLES = ["stops", "routes", "trips", "stop_times", "agency", "calendar", "calendar_dates",
-               "archives", "portal_listing"]
+               "archives", "portal_listing", "regional_stops", "regional_stop_times", "regional_trips",
+               "regional_calendar", "regional_calendar_dates"]
 
 
 def data_root() -> Path:
