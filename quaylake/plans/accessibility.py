@@ -20,7 +20,7 @@ from quaylake import DEFAULT_RUN_DATE
 from quaylake.functions.codes import clock_seconds, whole_number
 from quaylake.operators.calendar import active_services
 from quaylake.operators.stations import parent_station
-from quaylake.session import stored
+from quaylake.session import session_conf, stored
 from quaylake.sources.lake import Lake
 
 START_SECONDS = 8 * 3600
@@ -30,7 +30,7 @@ STATION = ["dataset_id", "station_id"]
 
 
 def station_calls(stop_times: DataFrame, running: DataFrame, stops: DataFrame) -> DataFrame:
-    """Distinct calls of the ``running`` trips at stations, in order within each trip.
+    """Distinct calls of the ``running`` trips at stations.
 
     A stop listed under several stations calls at each.
     """
@@ -43,12 +43,19 @@ def station_calls(stop_times: DataFrame, running: DataFrame, stops: DataFrame) -
         .join(running, ["dataset_id", "trip_id"], "left_semi")
         .join(parent_station(stops), ["dataset_id", "stop_id"])
         .select("dataset_id", "trip_id", "station_id", "seq", "arrives", "departs")
-        .repartition("dataset_id", "trip_id")
         .distinct()
-        .sortWithinPartitions("dataset_id", "trip_id", "seq")
     )
 
 
+def by_trip(calls: DataFrame) -> DataFrame:
+    """The calls stored by trip and in order, in a way that Spark knows of and needn't deal them out again.
+
+    Adaptive execution would merge partitions and forget what they are by.
+    """
+    with session_conf(calls.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return stored(calls.repartition("dataset_id", "trip_id").sortWithinPartitions("dataset_id", "trip_id", "seq"))
+
+
 def busiest_stations(calls: DataFrame) -> DataFrame:
     """Per feed, the station where most trips call; of several, the smallest id."""
     trips = calls.select("dataset_id", "trip_id", "station_id").distinct().groupBy(STATION).count()
@@ -68,7 +75,7 @@ def ride(calls: DataFrame, improved: DataFrame) -> DataFrame:
 
 def earliest_arrival_times(calls: DataFrame, starts: DataFrame, start_seconds: int = START_SECONDS) -> DataFrame:
     """Per reachable station: the earliest arrival from the feed's start with any number of changes."""
-    calls = stored(calls)
+    calls = by_trip(calls)
     improved = starts.select(*STATION, F.lit(start_seconds).cast("bigint").alias("arrival"), F.lit(None).cast("bigint").alias("before"))
     reached = improved = stored(improved)
     while count := improved.count():
