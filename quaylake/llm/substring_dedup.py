@@ -18,9 +18,12 @@ Anchors with too many contexts for one task have their passages counted by hash
 across the cluster instead.
 
 All of a null text is empty, and texts shorter than a passage lose nothing.
-Matches never cross texts.  Repeated rows are repeated texts.  Passages, contexts
-and rows are told apart by 64-bit hashes, always two that were made
-independently.
+Matches never cross texts.  Repeated rows are repeated texts.  Contexts are told
+apart by two 64-bit hashes that were made independently, rows and the passages of
+anchors with too many contexts by one.
+
+Most texts have nothing to remove.  Before texts move, those that certainly have no
+repeat are told by a table of slots, and only their ids, lengths and digests move.
 """
 
 from __future__ import annotations
@@ -44,6 +47,9 @@ MERGED_BYTES = 1_000_000
 #: Bytes of text that a task looks for anchors in at once.
 TEXT_BYTES = 250_000
 
+#: Slots for the hashes of rows that have repeats, 64 in each row of a table that is sent to all tasks.
+SLOT_WORDS = 1 << 18
+
 PLACE_BITS = 24
 PLACES = np.uint64((1 << PLACE_BITS) - 1)
 BYTE_CODES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -242,6 +248,17 @@ def shared_passages(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     return pieces.mapInArrow(found, "row bigint, start bigint, `end` bigint, passage bigint")
 
 
+def with_text_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` (row, data ...) with ``text``: the data where the row may be one of ``wanted``, else null.
+
+    A row that isn't wanted keeps its text only if it shares a slot with one that is.
+    """
+    word, bit = F.expr(f"pmod(shiftright(row, 6), {SLOT_WORDS})"), F.expr("shiftleft(1L, int(row & 63))")
+    slots = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("slots"))
+    marked = rows.withColumn("word", word).join(F.broadcast(slots), "word", "left")
+    return marked.withColumn("text", F.when(F.col("slots").bitwiseAND(bit) != 0, F.col("data"))).drop("word", "slots")
+
+
 def repeated_bytes(rows: DataFrame, length: int = LENGTH, merged_bytes: int = MERGED_BYTES) -> DataFrame:
     """Intervals (row, start, end) that cover all bytes in repeated passages of the texts (row, data)."""
     found = stored(contexts(rows, length))
@@ -252,10 +269,12 @@ def repeated_bytes(rows: DataFrame, length: int = LENGTH, merged_bytes: int = ME
     whole = found.join(kinds.filter("copies > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
 
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.expr("place.end - place.start")).alias("bytes"))
-    anchors = anchors.filter("n > 1").select("anchor", (F.col("bytes") > merged_bytes).alias("crowded"))
-    places = kinds.join(anchors, "anchor").select("place.*", "anchor", "copies", "crowded")
-    data = F.expr("substring(data, int(start) + 1, int(`end` - start))")
-    pieces = places.join(rows, "row").select("row", "start", "anchor", "copies", "crowded", data.alias("data"))
+    # Stored, so that the join below may split an anchor with many contexts.
+    anchors = stored(anchors.filter("n > 1").select("anchor", (F.col("bytes") > merged_bytes).alias("crowded")))
+    places = stored(kinds.join(anchors, "anchor").select("place.*", "anchor", "copies", "crowded"))
+    data = F.expr("substring(text, int(start) + 1, int(`end` - start))")
+    texts = with_text_of(rows, places).filter("text IS NOT NULL").select("row", "text")
+    pieces = places.join(texts, "row").select("row", "start", "anchor", "copies", "crowded", data.alias("data"))
     owner = F.when(F.col("crowded"), F.xxhash64("row", "start")).otherwise(F.col("anchor"))
     shared = stored(shared_passages(pieces.repartition(owner).sortWithinPartitions("crowded", "anchor"), length))
 
@@ -271,16 +290,17 @@ def repeated_bytes(rows: DataFrame, length: int = LENGTH, merged_bytes: int = ME
 
 
 def removal(data: Column, starts: Column, ends: Column) -> Column:
-    """What is left of each text without these intervals, as counts and a digest."""
+    """What is left of each text without these intervals, as counts and a digest; without intervals, no digest."""
 
     @F.arrow_udf("struct<n_removed bigint, n_spans bigint, kept_sha256 string>")
     def removed(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for data, starts, ends in batches:
             rows = []
             for text, own_starts, own_ends in zip(data, starts, ends):
-                text, begins, stops = text.as_py(), np.array([], np.int64), np.array([], np.int64)
-                if own_starts.is_valid:
-                    begins, stops = united(own_starts.values.to_numpy(), own_ends.values.to_numpy())
+                if not own_starts.is_valid:
+                    rows.append((0, 0, None))
+                    continue
+                text, (begins, stops) = text.as_py(), united(own_starts.values.to_numpy(), own_ends.values.to_numpy())
                 digest = sha256()
                 for begin, stop in zip([0, *stops.tolist()], [*begins.tolist(), len(text)]):
                     digest.update(text[begin:stop])
@@ -296,12 +316,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, merged_bytes: int = ME
     """Per row of ``docs`` (doc_id, text): its bytes, those removed, the runs removed, and the digest of the rest."""
     data = whole_text().cast("binary")
     rows = docs.select("doc_id", data.alias("data")).withColumn("row", F.xxhash64("doc_id", "data"))
-    intervals = repeated_bytes(rows.select("row", "data"), length, merged_bytes)
+    intervals = stored(repeated_bytes(rows.select("row", "data"), length, merged_bytes))
     gathered = intervals.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    texts = with_text_of(rows, intervals).select(
+        "doc_id", "row", F.octet_length("data").cast("long").alias("n_bytes"), F.sha2("data", 256).alias("digest"), "text"
+    )
     return (
-        rows.join(gathered, "row", "left")
-        .select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), removal("data", "starts", "ends").alias("left"))
-        .select("doc_id", "n_bytes", "left.*")
+        texts.join(gathered, "row", "left")
+        .select("doc_id", "n_bytes", "digest", removal("text", "starts", "ends").alias("left"))
+        .select("doc_id", "n_bytes", "left.n_removed", "left.n_spans", F.coalesce("left.kept_sha256", "digest").alias("kept_sha256"))
     )
 
 
