@@ -140,15 +140,6 @@ class DatedRun:
         return self.read("status")
 
 
-def landed_tables(spark: SparkSession, raw_root: str, run_date: str) -> dict[str, DataFrame]:
-    """The tables that the archive ingest landed for a date, with all their columns."""
-    found = {table: read_if_written(spark, f"{raw_root}/{table}") for table in GTFS_TABLES}
-    return {
-        table: df.where(F.col("date_extraction") == run_date).drop("date_extraction")
-        for table, df in found.items() if df is not None
-    }
-
-
 def snapshot_resume(spark, lake_dir, run_date=DEFAULT_RUN_DATE, stop_after=None):
     """Dated run over the landed lake tables; calling it again resumes a stopped run.
 
@@ -213,11 +204,11 @@ def snapshot_run(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
 
 def archive_run(spark: SparkSession, archives: DataFrame, root: str, run_date: str) -> DatedRun:
     """The dated run of archives, which are landed under ``root`` first."""
-    from quaylake.plans.ingest import ingest_archives
+    from quaylake.plans.ingest import ingest_archives, landed_tables
 
     manifest = ingest_archives(archives, f"{root}/landing", run_date)
     outcomes = manifest.select("dataset_id", F.col("error").alias("validation")).distinct()
-    landed = landed_tables(spark, f"{root}/landing/raw", run_date)
+    landed = landed_tables(spark, f"{root}/landing", run_date)
     nothing = spark.createDataFrame([], "dataset_id string")
     tables = {table: conform(landed.get(table, nothing), table) for table in GTFS_TABLES}
     inputs = RunInputs(tables, run_date, manifest_shape(manifest, tables["calendar_dates"], run_date))

@@ -93,7 +93,7 @@ principal AS (
   WHERE mode_rank = best)"""
 
 
-def _reduce(col: str) -> str:
+def reduced_name(col: str) -> str:
     words = ("list_transform(list_filter(string_split(trim(regexp_replace(lower(strip_accents({c})), "
              "'[^\\p{{L}}]+', ' ', 'g')), ' '), lambda w: length(w) > 1 AND NOT list_contains(["
              "'à','arrivee','au','aux','ce','dans','de','depart','des','du','elle','elles','en','et','hall',"
@@ -143,7 +143,7 @@ PRINCIPAL_MODE_SQL = f"""WITH {_MODES}
 SELECT dataset_id, station_id, route_id, route_short_name, mode_label FROM principal"""
 
 COLLAPSE_SAME_LINE_SQL = f"""WITH {_MODES},
-names AS (SELECT DISTINCT dataset_id, stop_id AS station_id, {_reduce('stop_name')} AS stop_name_red
+names AS (SELECT DISTINCT dataset_id, stop_id AS station_id, {reduced_name('stop_name')} AS stop_name_red
             FROM stops WHERE stop_id IS NOT NULL),
 cand AS (SELECT p.dataset_id, p.route_short_name, n.stop_name_red, p.station_id, p.route_id, f.freq_ppm_max
            FROM principal p JOIN freq f USING (dataset_id, station_id, route_id)
@@ -160,7 +160,7 @@ SELECT mode_label, count(*) AS n_pairs, count(DISTINCT (dataset_id, station_id))
        sum(freq_ppm_max)::BIGINT AS peak_calls
   FROM rows GROUP BY ALL"""
 
-REDUCE_STOP_NAMES_SQL = f"""SELECT stop_name, {_reduce('stop_name')} AS stop_name_red
+REDUCE_STOP_NAMES_SQL = f"""SELECT stop_name, {reduced_name('stop_name')} AS stop_name_red
   FROM (SELECT DISTINCT stop_name FROM stops WHERE stop_name IS NOT NULL)"""
 
 PARENT_STATION_SQL = """SELECT DISTINCT dataset_id, stop_id,
@@ -182,7 +182,7 @@ SELECT f.dataset_id,
   FROM (SELECT DISTINCT dataset_id FROM stops) f"""
 
 CROSS_FEED_STATIONS_SQL = f"""WITH st AS (
-  SELECT dataset_id, stop_id, {_reduce('stop_name')} AS stop_name_red,
+  SELECT dataset_id, stop_id, {reduced_name('stop_name')} AS stop_name_red,
          TRY_CAST(trim(stop_lat) AS DOUBLE) AS lat, TRY_CAST(trim(stop_lon) AS DOUBLE) AS lon
     FROM stops
    WHERE stop_id IS NOT NULL AND stop_name IS NOT NULL AND (parent_station IS NULL OR parent_station = ''))

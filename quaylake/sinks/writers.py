@@ -31,8 +31,17 @@ def rewritten(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replaced(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written in place of all that was at ``path``, and read from there."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """One CSV output with a header, quotes escaped by doubling, blanks kept as they are."""
+    """One CSV output with a header, quotes escaped by doubling, blanks kept as they are.
+
+    One task writes it: for tables that grow with the number of feeds only.
+    """
     (
         df.coalesce(1)
         .write.mode("overwrite")

@@ -10,12 +10,10 @@ replayed after a crash rewrites the same partitions instead of adding rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaylake import DEFAULT_RUN_DATE
-from quaylake.plans.ingest import ingest_archives
+from quaylake.plans.ingest import ingest_archives, read_manifest
 from quaylake.plans.snapshot import output_root
-from quaylake.sinks.writers import read_if_written
 from quaylake.sources.lake import ARCHIVES_SCHEMA
 
 
@@ -54,21 +52,10 @@ def start_ingest(stream: DataFrame, out_root: str, checkpoint: str, run_date: st
     return writer.start()
 
 
-def ingested_manifest(spark: SparkSession, out_root: str, run_date: str) -> DataFrame:
-    """The manifest accumulated by the stream for ``run_date``."""
-    schema = "dataset_id string, table_name string, columns array<string>, n_rows bigint, error string"
-    manifest = read_if_written(spark, f"{out_root}/manifest")
-    if manifest is None:
-        return spark.createDataFrame([], schema)
-    return manifest.where(F.col("date_extraction") == run_date).select(
-        "dataset_id", "table_name", "columns", "n_rows", "error"
-    )
-
-
 def archive_stream_ingest(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Stream the lake's archives table through the ingest until caught up; returns the manifest."""
     root = output_root(spark, lake_dir, f"stream-{run_date}")
     source = table_stream(spark, f"{lake_dir.rstrip('/')}/archives.parquet")
     query = start_ingest(source, f"{root}/out", f"{root}/checkpoint", run_date)
     query.awaitTermination()
-    return ingested_manifest(spark, f"{root}/out", run_date)
+    return read_manifest(spark, f"{root}/out", run_date)

@@ -59,7 +59,7 @@ def test_changed_delivery_starts_anew(spark, tmp_path):
     assert deliver({"1": b"broken", "9": make_zip(GOOD)}) == {"1": "failed extract", "9": "success"}
     changed = snapshot.archive_root(spark, f"{tmp_path}/lake", RUN)
     assert changed != root
-    landed = snapshot.landed_tables(spark, f"{changed}/landing/raw", RUN)["stops"]
+    landed = ingest.landed_tables(spark, f"{changed}/landing", RUN)["stops"]
     assert [row.dataset_id for row in landed.collect()] == ["9"]
 
 

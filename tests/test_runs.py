@@ -51,7 +51,7 @@ def test_stream_ingest_equals_batch_ingest(spark, lake_dir, tmp_path):
     archive_stream.start_ingest(source, out, checkpoint, RUN).awaitTermination()
     # Restarting the stream takes no archive twice.
     archive_stream.start_ingest(source, out, checkpoint, RUN).awaitTermination()
-    streamed = archive_stream.ingested_manifest(spark, out, RUN)
+    streamed = ingest.read_manifest(spark, out, RUN)
     assert as_multiset(streamed.collect()) == as_multiset(batch.collect())
     assert read_partitioned(spark, f"{out}/raw/stop_times").count() == read_partitioned(
         spark, str(tmp_path / "batch/raw/stop_times")).count()

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import as_multiset, duckdb_rows
 from lakes import csv_rows, write_lake
-from quaylake.plans import accessibility, fleet, headways, interchange
+from quaylake.plans import accessibility, fleet, headways, interchange, lines
 from quaylake.plans.timetable_sql import ACTIVE_SERVICES_SQL, CLOCK_SECONDS
 from quaylake.sources.lake import timetable_schema
 
@@ -16,6 +16,7 @@ from quaylake.sources.lake import timetable_schema
     (interchange.station_transfers, interchange.STATION_TRANSFERS_SQL),
     (headways.headway_timetable, headways.HEADWAY_TIMETABLE_SQL),
     (fleet.vehicles_on_road, fleet.VEHICLES_ON_ROAD_SQL),
+    (lines.duplicate_lines, lines.DUPLICATE_LINES_SQL),
 ])
 def test_jobs_agree_with_sql(spark, request, lake, job, sql):
     lake = request.getfixturevalue(lake)
@@ -98,3 +99,13 @@ def test_neighbouring_runs_share_a_departure(spark):
     patterns = spark.createDataFrame(rows, "dataset_id string, route_id string, stop_ids array<string>, offsets_s array<bigint>, departs bigint")
     assert sorted(tuple(row)[2:] for row in headways.headway_runs(patterns).collect()) == [
         (["a"], [0], 0, 20, 10, 3), (["a"], [0], 20, 50, 30, 2), (["b"], [0], 7, 7, None, 1)]
+
+
+def test_lines_of_half_the_same_places(spark):
+    """Line b has 2 of the 4 places that a or b serves, c has 1 of 3, d another period, e is a's own feed."""
+    rows = [("1", "a", [1, 2, 3], "20260101", "20260630"), ("2", "b", [2, 3, 4], "20260630", "20261231"), ("2", "c", [1, 9], "20260101", "20260101"),
+            ("3", "d", [1, 2, 3], "20260701", "20260702"), ("1", "e", [1, 2, 3], "20260101", "20260630"), ("4", "f", [1, 2, 3], None, None)]
+    table = spark.createDataFrame([((feed, route), *rest) for feed, route, *rest in rows],
+                                  "line struct<dataset_id: string, route_id: string>, places array<int>, first_date string, last_date string")
+    pairs = {(row.line.route_id, row.other_line.route_id) for row in lines.twin_lines(table).collect()}
+    assert pairs == {("a", "b"), ("b", "a"), ("e", "b"), ("b", "e"), ("b", "d"), ("d", "b")}
