@@ -112,5 +112,8 @@ def fetch_archives_job(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Fetch every kept catalog resource's archive that is not stored yet, into the run's landing folder."""
     lake = Lake(spark, lake_dir)
     landing = f"{output_root(spark, lake_dir, 'landing')}/{run_date}"
-    rows = report.flat_catalog(lake.portal_listing, run_date)
+    addresses = F.struct("slug", "resources_url", "resources_original_url")
+    rows = report.flat_catalog(lake.portal_listing, run_date).groupBy("resources_id").agg(
+        F.min_by(addresses, F.struct("listing_pos", "res_index")).alias("first")
+    ).select("resources_id", "first.*")
     return fetch_archives(rows, discover_feeds(lake.archives), landing)
