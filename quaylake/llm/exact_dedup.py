@@ -3,10 +3,13 @@
 Every text has a 64-bit key, the hash of its normalised form.  A directory maps
 the leading bits of a key to a bucket, which is a range of keys: the directory
 starts with one bucket, doubles, and splits the buckets that hold too many keys,
-so crowded ranges have many small buckets and thin ranges share one.  Tasks own
-buckets' keys; under one key they chain the texts that differ, comparing their
-bytes, so a collision of keys never joins two texts.  The index goes to shared
-files in key order, a bucket's entries side by side.
+so crowded ranges have many small buckets and thin ranges share one.
+
+Copies are counted first, so that the index has one entry for each different text;
+texts that share a key are told apart by their bytes and chained under it.  The
+entries then go to the tasks that own their buckets, and each task writes its range
+of buckets to the shared folder in the order of keys, a bucket's entries side by
+side.  Rows look their text up by way of the directory, in its bucket only.
 
 Texts are equal if they are identical after lower-casing A-Z; null counts as
 empty.  Of equal texts the row with the largest id stays, nulls last; if all ids
@@ -22,9 +25,9 @@ from pyspark.sql import functions as F
 from quaylake.llm.tables import ascii_lower, read, stored, whole_text
 
 #: Keys that a bucket holds before it splits.
-BUCKET_KEYS = 1_000_000
+BUCKET_KEYS = 10_000
 #: The directory has at most 2 ** MOST_BITS slots; a bucket of one slot no longer splits.
-MOST_BITS = 12
+MOST_BITS = 14
 
 
 def slot(key: Column) -> Column:
@@ -67,17 +70,22 @@ def entries(docs: DataFrame) -> DataFrame:
     )
 
 
+def in_buckets(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` with a ``key``, each with the bucket that the directory names; it has at most 2 ** MOST_BITS slots."""
+    return rows.withColumn("slot", slot(F.col("key"))).join(F.broadcast(places.select("slot", "bucket")), "slot").drop("slot")
+
+
 def build_index(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """One entry per different text: bucket, key, digest, id of the row that stays, number of copies."""
-    texts = keyed(docs.select("doc_id", "text")).withColumn("slot", slot(F.col("key")))
-    return (
-        # The directory has at most 2 ** MOST_BITS rows.
-        texts.join(F.broadcast(places), "slot")
-        .groupBy("bucket", "key", "normalised")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("bucket", "key", F.unhex(F.sha2("normalised", 256)).alias("digest"), "keep_id", "group_size")
-        .sortWithinPartitions("bucket", "key")
+    """One entry per different text: bucket, key, digest, id of the row that stays, number of copies.
+
+    Partitions are ranges of buckets, in the order of keys.
+    """
+    entry = keyed(docs.select("doc_id", "text")).groupBy("key", "normalised").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
+    # Stored, as the ranges are worked out from a look at all entries.
+    entry = stored(entry.select("key", F.unhex(F.sha2("normalised", 256)).alias("digest"), "keep_id", "group_size"))
+    return in_buckets(entry, places).repartitionByRange("bucket").sortWithinPartitions("bucket", "key")
 
 
 def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
@@ -87,8 +95,9 @@ def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     each is marked as kept.  ``drop_copies`` leaves one of them.
     """
     rows = stored(entries(docs))
-    index = stored(build_index(docs, directory(rows, bucket_keys)))
-    return rows.join(index, ["key", "digest"]).select(
+    places = stored(directory(rows, bucket_keys))
+    index = stored(build_index(docs, places))
+    return in_buckets(rows, places).join(index, ["bucket", "key", "digest"]).select(
         "doc_id",
         "keep_id",
         "group_size",

@@ -41,6 +41,15 @@ def test_crowded_buckets_split(spark):
         assert bucket % (1 << (exact_dedup.MOST_BITS - bits)) == 0
 
 
+def test_a_bucket_lies_in_one_partition_in_order(docs):
+    table = docs([f"text {number % 400}" for number in range(1000)])
+    index = exact_dedup.build_index(table, exact_dedup.directory(exact_dedup.entries(table), 20))
+    parts = index.select("bucket", "key").rdd.glom().collect()
+    buckets = [{row.bucket for row in part} for part in parts]
+    assert sum(map(len, buckets)) == len(set.union(*buckets)) > 20
+    assert all(part == sorted(part) for part in parts) and sum(map(len, parts)) == 400
+
+
 def plain_fingerprint(text, size=3):
     words = "".join(c.lower() if c.isascii() else c for c in text).encode()
     words = [word for word in words.replace(b"\t", b" ").replace(b"\n", b" ").split(b" ") if word]
