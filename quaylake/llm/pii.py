@@ -1,13 +1,17 @@
 """Personal data in texts: fixed patterns, and a semi-Markov model of whole spans.
 
 Fixed patterns find e-mail addresses, IP addresses, card and telephone numbers.
-A semi-Markov conditional random field finds more of the same kinds: it scores
-whole candidate spans, of one or more neighbouring pieces of text that hold a
-digit or an @, by what the span looks like as a whole, and dynamic
-programming picks boundaries and kinds together.  It learns from spans that the
-fixed patterns find, so it also knows those that miss one of a pattern's demands
-but otherwise look alike.  A span of the model never replaces or overlaps one of
-a pattern, and it must be clearly likelier than none.
+A semi-Markov conditional random field finds more of these kinds, and secrets such
+as access tokens and passwords, which no pattern covers.  It scores whole candidate
+spans, of one or more neighbouring pieces of text that hold a digit or an @, by what
+the span looks like as a whole and by the word before it, and dynamic programming
+picks boundaries and kinds together.
+
+It learns from spans that the fixed patterns find, so it also knows those that miss
+one of a pattern's demands but otherwise look alike.  Secrets it learns from values
+that a text assigns to a name like ``token``; it then knows them by their looks
+under other names too.  A span of the model never replaces or overlaps one of a
+pattern, and it must be clearly likelier than none.
 
 Positions count code points from 0, ends exclusive.  Null and empty texts have no
 spans.
@@ -19,6 +23,7 @@ import re
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +34,9 @@ from quaylake.llm.quality import one_per_id
 from quaylake.llm.tables import read, texts, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
-NONE = len(KINDS)
+#: What the model tells apart; the last stands for no personal data.
+LABELS = (*KINDS, "secret", "none")
+SECRET, NONE = LABELS.index("secret"), LABELS.index("none")
 
 #: At most so many documents with digits or an @, none longer than so many characters, are used to fit the model.
 TRAINING_DOCUMENTS = 3_000
@@ -48,6 +55,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: A value that a text assigns to a name for secrets; those with letters and digits teach the model.
+ASSIGNED = re.compile(
+    r"""\b(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key)["']?[ ]{0,3}[:=][ ]{0,3}["']?([^\s"']{8,200})""", re.IGNORECASE
+)
 #: A piece between white space that holds a digit or an @.
 ATOM = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 AROUND = "\"'()[]{}<>.,;:!?*#%$&|=/"
@@ -99,6 +110,15 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def assigned_secrets(text: str) -> Iterator[Span]:
+    for match in ASSIGNED.finditer(text):
+        value = match[1]
+        start = match.start(1) + len(value) - len(value.lstrip(AROUND))
+        value = value.strip(AROUND)
+        if any(map(str.isdigit, value)) and any(map(str.isalpha, value)):
+            yield Span(start, SECRET, start + len(value))
+
+
 class Region(NamedTuple):
     """Neighbouring atoms, with each candidate span: first and last atom, start, end and traits."""
 
@@ -106,11 +126,22 @@ class Region(NamedTuple):
     candidates: list[tuple[int, int, int, int, list[int]]]
 
 
-TRAITS = 32
+#: Traits of the looks of a span, then one for each group of words before it.
+LOOKS, WORD_GROUPS = 40, 64
+TRAITS = LOOKS + WORD_GROUPS
+LAST_WORD = re.compile(r"(\w+)\W*$")
+MIXED = re.compile("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
+HEXADECIMAL = re.compile("[0-9A-Fa-f]+")
+
+
+def word_before(text: str, start: int) -> int:
+    """The trait of the last word in the few characters before a place."""
+    word = LAST_WORD.search(text[max(start - 24, 0) : start])
+    return LOOKS + (crc32(word[1].lower().encode()) % WORD_GROUPS if word else 0)
 
 
-def span_traits(text: str, atoms: int) -> list[int]:
-    """What a whole span looks like, as the places of ones in a vector."""
+def span_traits(text: str, atoms: int, before: int) -> list[int]:
+    """What a whole span looks like and stands behind, as the places of ones in a vector."""
     digits, dots = digits_of(text), text.count(".")
     traits = [0, 1 + min(atoms, 4), 6 + int(np.searchsorted([1, 4, 8, 10, 14, 16, 20], len(digits), "right")), 14 + min(dots, 4)]
     name, at, host = text.partition("@")
@@ -118,7 +149,11 @@ def span_traits(text: str, atoms: int) -> list[int]:
         at, at and name and "." in host, text[0] == "+", any(map(str.isalpha, text)), is_card(text),
         IP.fullmatch(text) and is_ip(text), " " in text, "-" in text, "(" in text,
     )
-    return traits + [19 + place for place, check in enumerate(checks) if check]
+    changes = len(MIXED.findall(text)) if checks[3] else 0
+    traits += [28 + int(np.searchsorted([1, 3, 8], changes, "right")), 32 + int(np.searchsorted([8, 16, 32], len(text), "right"))]
+    if checks[3] and HEXADECIMAL.fullmatch(text):
+        traits.append(36)
+    return traits + [before] + [19 + place for place, check in enumerate(checks) if check]
 
 
 def runs(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -137,7 +172,7 @@ def candidates(text: str, atoms: list[tuple[int, int]]) -> Iterator[tuple[int, i
     """All spans of a run that can be personal data, and each single atom."""
     digits = [len(digits_of(text[start:end])) for start, end in atoms]
     for first in range(len(atoms)):
-        held = 0
+        held, before = 0, word_before(text, atoms[first][0])
         for last in range(first, min(first + MOST_DIGITS, len(atoms))):
             start, end = atoms[first][0], atoms[last][1]
             held += digits[last]
@@ -148,7 +183,7 @@ def candidates(text: str, atoms: list[tuple[int, int]]) -> Iterator[tuple[int, i
             inner = text[start:end]
             start += len(inner) - len(inner.lstrip(AROUND))
             inner = inner.strip(AROUND)
-            yield first, last, start, start + len(inner), span_traits(inner, last - first + 1) if inner else [0]
+            yield first, last, start, start + len(inner), span_traits(inner, last - first + 1, before) if inner else [0]
 
 
 def kind_scores(found: list[Region], weights: np.ndarray) -> np.ndarray:
@@ -176,10 +211,10 @@ def marginals(one: Region, scores: np.ndarray) -> np.ndarray:
 
 
 def fit(batch: list[str], steps: int = 60) -> np.ndarray:
-    """Weights under which the spans of the fixed patterns are likeliest."""
+    """Weights under which the spans of the fixed patterns and assigned secrets are likeliest."""
     found, wanted = [], []
     for text in batch:
-        known = {(span.start, span.end): span.kind for span in pattern_spans(text)}
+        known = {(span.start, span.end): span.kind for span in (*assigned_secrets(text), *pattern_spans(text))}
         inside = np.zeros(len(text), bool)
         for start, end in known:
             inside[start:end] = True
@@ -245,7 +280,7 @@ def model_spans(text: str, weights: np.ndarray, taken: list[Span]) -> list[Span]
 
 
 def written(spans: list[Span]) -> str:
-    return ",".join(f"{KINDS[span.kind]}:{span.start}:{span.end}" for span in spans)
+    return ",".join(f"{LABELS[span.kind]}:{span.start}:{span.end}" for span in spans)
 
 
 def find_spans(text: Column, weights: np.ndarray) -> Column:

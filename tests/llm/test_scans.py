@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from quaylake.llm import decontaminate, licenses, pii
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -87,6 +89,52 @@ def test_model_finds_numbers_of_many_pieces():
     assert (0, 15, 0, len(digits)) in {tuple(option[:4]) for option in pii.candidates(digits, next(pii.runs(digits)))}
 
 
+def test_model_finds_secrets_under_other_names():
+    """All secrets are made up; the held-out texts name them otherwise or not at all."""
+    some = random.Random(8)
+    secret = lambda: "".join(some.choices("0123456789abcdef", k=40))
+    other = lambda: some.choice(["in 2024", "room 12b", "version 3.0", "2nd", "mail a1@b.example", "call +1 (555) 010-9999", "x86"])
+    weights = pii.fit([f"word {other()} then token = \"{secret()}\", word" for _ in range(100)] + [f"a {other()} b" for _ in range(300)])
+    for _ in range(50):
+        text, value = f"the bearer is '{secret()}' since {other()}", None
+        value = text.split("'")[1]
+        found = pii.model_spans(text, weights, pii.pattern_spans(text))
+        assert [(text[span.start : span.end], pii.LABELS[span.kind]) for span in found] == [(value, "secret")]
+
+
+def all_cuts(atoms):
+    """Every way to cut a run of pieces into neighbouring spans."""
+    if not atoms:
+        yield []
+    for size in range(1, len(atoms) + 1):
+        for rest in all_cuts(atoms[size:]):
+            yield [(atoms[0], atoms[size - 1]), *rest]
+
+
+def test_best_cut_is_that_of_trying_all():
+    some = random.Random(4)
+    for _ in range(60):
+        text = " ".join(some.choice(["12", "+33", "a1@b.example", "4111", "(0)", "x9f8e7d6"]) for _ in range(some.randint(1, 6)))
+        weights = np.array([[some.gauss(0, 1) for _ in range(pii.TRAITS)] for _ in pii.LABELS])
+        atoms = next(pii.runs(text))
+        region = pii.Region(len(atoms), list(pii.candidates(text, atoms)))
+        scores = pii.kind_scores([region], weights)
+        spans = {(first, last): place for place, (first, last, *_) in enumerate(region.candidates)}
+        cuts = [cut for cut in all_cuts(list(range(len(atoms)))) if all(span in spans for span in cut)]
+        chances = np.zeros_like(scores)
+        for cut in cuts:
+            places = [spans[span] for span in cut]
+            whole = np.logaddexp.reduce(scores[places], axis=1).sum()
+            for place in places:
+                chances[place] += np.exp(whole - np.logaddexp.reduce(scores[place]) + scores[place])
+        assert np.allclose(pii.marginals(region, scores), chances / np.exp([
+            np.logaddexp.reduce(scores[[spans[span] for span in cut]], axis=1).sum() for cut in cuts]).sum())
+        scores[:, : pii.NONE] -= pii.MARGIN
+        best = max(cuts, key=lambda cut: sum(scores[spans[span]].max() for span in cut))
+        expected = [pii.Span(region.candidates[spans[span]][2], int(scores[spans[span]].argmax()), region.candidates[spans[span]][3]) for span in best]
+        assert pii.model_spans(text, weights, []) == [span for span in expected if span.kind != pii.NONE]
+
+
 def test_pieces_of_unreachable_spans_are_not_taught_as_none():
     """The dash parts the number's pieces, so no candidate is the whole number."""
     assert not pii.fit(["+49 30 - 1234567"] * 50).any()
