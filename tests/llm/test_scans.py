@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from quaylake.llm import decontaminate, licenses, pii
 
@@ -184,3 +185,23 @@ def test_leaks_and_odd_items(docs, spark):
         assert sorted((row.doc_id, row.item_id or 0, row.coverage) for row in found) == [(0, 0, 1.0), (0, 7, 1.0), (1, 0, 1.0), (1, 7, 1.0)]
         assert sorted(row.doc_id for row in decontaminate.drop_leaks(table, items, block_words=block_words).collect()) == [2, 3, 4]
     assert decontaminate.find_leaks(table, items.limit(0)).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(docs, spark):
+    items = spark.createDataFrame([(1, "Too short?"), (2, "東京は日本の首都である")], "item_id long, text string")
+    table = docs(["Intro.\n  too, SHORT!\nmore", "it is too short now", "昔から東京は日本の首都である。", "東京の人"])
+    found = sorted((row.doc_id, row.item_id, row.coverage) for row in decontaminate.find_leaks(table, items).collect())
+    assert found == [(0, 1, 1.0), (2, 2, 1.0)]
+
+
+@pytest.mark.parametrize("most", [1, 60])
+def test_a_phrase_that_all_items_share(monkeypatch, most):
+    """Halving texts and items changes nothing."""
+    prompt = "answer the following question with one letter only please"
+    items = [decontaminate.words_of(f"{prompt} what is {n} plus {n} and why") for n in range(40)]
+    block = decontaminate.build_block(items)
+    texts = [f"x {prompt} what is {n} plus {n} and why {prompt}" for n in (3, 39)] + [prompt, ""]
+    whole = decontaminate.match_texts(texts, block, 0.9)
+    assert [[match[0] for match in row] for row in whole] == [[3], [39], [], []]
+    monkeypatch.setattr(decontaminate, "PAIRS_AT_ONCE", most)
+    assert decontaminate.match_texts(texts, block, 0.9) == whole
