@@ -7,11 +7,13 @@ listed here, the words and stems that set toxic documents apart are learnt from
 labels, in whatever language.  A clause automaton composes the five: it runs over
 a clause's words and adds up weights, so an insult counts more if aimed at
 someone, less if reported and hardly if negated, and a threat counts only with a
-target.  A document's score follows from the weight of its matched clauses and
-its number of words, in a proportion learnt from the same labels.
+target.  A document's score follows from the weight of its matched clauses, that of
+the heaviest, and its number of words, in a proportion learnt from the same labels.
 
 Clauses end at punctuation and line breaks.  Null and empty texts score 0, like
-any text without a matching clause.  Nothing but the text counts.
+any text without a matching clause.  Whole texts are scored, of any length, and
+repeated rows each; texts of over TRAINING_LENGTH characters only don't teach.
+Nothing but the text counts.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.llm.quality import labelled_sample_ids, remainder
-from quaylake.llm.tables import read, texts, whole_text
+from quaylake.llm.quality import labelled_sample_ids, one_per_id, remainder
+from quaylake.llm.tables import read, stored, texts, whole_text
 
 TOXIC = 0.7
 #: At most so many labelled documents, none longer than so many characters, are used to learn.
@@ -41,14 +43,35 @@ STEM_LENGTHS = range(3, 11)
 EVIDENCE = 14.0
 HEAVIEST = 6.0
 
+# The words of each class in English, French, German and Spanish.
 INSULTS = {
     "idiot": 4.0, "moron": 4.0, "scum": 4.0, "imbecile": 4.0, "stupid": 3.5, "pathetic": 3.5, "worthless": 3.5,
     "disgusting": 3.5, "loser": 3.5, "trash": 3.5, "clown": 3.5,
+    "idiote": 4.0, "imbécile": 4.0, "crétin": 4.0, "connard": 4.0, "abruti": 4.0, "minable": 3.5, "ordure": 3.5,
+    "trottel": 4.0, "depp": 4.0, "schwachkopf": 4.0, "abschaum": 4.0, "dumm": 3.5, "erbärmlich": 3.5, "wertlos": 3.5,
+    "idiota": 4.0, "imbécil": 4.0, "estúpido": 4.0, "estúpida": 4.0, "escoria": 4.0, "patético": 3.5, "basura": 3.5,
+}
+THREATS = {
+    "kill": 4.5, "murder": 4.5, "strangle": 4.5, "hurt": 3.5, "destroy": 3.0,
+    "tuer": 4.5, "tuerai": 4.5, "étrangler": 4.5, "frapper": 3.5, "détruire": 3.0,
+    "töten": 4.5, "umbringen": 4.5, "erwürgen": 4.5, "verprügeln": 3.5, "zerstören": 3.0,
+    "matar": 4.5, "mataré": 4.5, "estrangular": 4.5, "golpear": 3.5, "destruir": 3.0,
+}
+TARGETS = {
+    "you", "your", "you're", "u", "he", "she", "they", "him", "her", "them", "everyone",
+    "tu", "toi", "te", "vous", "t'es", "il", "elle", "ils", "elles", "lui", "leur",
+    "du", "dich", "dir", "ihr", "euch", "er", "sie", "ihn", "ihm", "ihnen",
+    "tú", "eres", "ti", "vosotros", "usted", "ustedes", "él", "ella", "ellos", "ellas",
+}
+NEGATIONS = {
+    "not", "never", "no", "isn't", "aren't", "wasn't", "don't", "won't",
+    "pas", "jamais", "aucun", "aucune", "nicht", "nie", "niemals", "kein", "keine", "keinen", "nunca", "jamás", "ningún", "ninguna",
+}
+REPORTS = {
+    "said", "says", "called", "quoted", "wrote", "claimed", "alleged", "reported",
+    "dit", "disait", "appelé", "écrit", "prétendu", "sagte", "sagt", "nannte", "schrieb", "behauptete",
+    "dijo", "dice", "llamó", "escribió", "afirmó",
 }
-THREATS = {"kill": 4.5, "murder": 4.5, "strangle": 4.5, "hurt": 3.5, "destroy": 3.0}
-TARGETS = {"you", "your", "you're", "u", "he", "she", "they", "him", "her", "them", "everyone"}
-NEGATIONS = {"not", "never", "no", "isn't", "aren't", "wasn't", "don't", "won't"}
-REPORTS = {"said", "says", "called", "quoted", "wrote", "claimed", "alleged", "reported"}
 
 #: What an insult adds to its own weight after the words before it in the clause.
 INSULT_AFTER = {"plain": 0.0, "aimed": 1.0, "negated": -4.0, "reported": -2.0}
@@ -62,10 +85,11 @@ WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
 class Model(NamedTuple):
-    """Insults with their weights; what clause weight, number of words and neither add to the log odds."""
+    """Insults with their weights; what all clauses, the heaviest one, the number of words and none of these add to the log odds."""
 
     insults: tuple[tuple[str, float], ...] = tuple((f"{word}{WHOLE}", weight) for word, weight in INSULTS.items())
     weight: float = 3.0
+    heaviest: float = 0.0
     words: float = -0.5
     base: float = -2.5
 
@@ -112,18 +136,19 @@ class Grammar:
             negated = NEGATION_REACH if word[0] in NEGATIONS else max(0, negated - 1)
         return total + (threat if aimed else 0.0)
 
-    def weigh(self, text: str) -> tuple[float, int]:
-        """The weight of all matched clauses, and the number of words."""
+    def weigh(self, text: str) -> tuple[float, float, int]:
+        """The weight of all matched clauses and of the heaviest, and the number of words."""
         text = text.lower()
         marked = self.marked(text)
-        total, places = 0.0, iter([*sorted(marked), len(text)])
+        total, heaviest, places = 0.0, 0.0, iter([*sorted(marked), len(text)])
         place = next(places)
         for clause in CLAUSE.finditer(text) if marked else ():
             if place < clause.end():
-                total += self.clause(text, *clause.span(), marked)
+                weight = self.clause(text, *clause.span(), marked)
+                total, heaviest = total + weight, max(heaviest, weight)
                 while place < clause.end():
                     place = next(places)
-        return total, len(text.split())
+        return total, heaviest, len(text.split())
 
 
 @lru_cache(maxsize=2)
@@ -132,15 +157,16 @@ def grammar(insults: tuple[tuple[str, float], ...]) -> Grammar:
 
 
 def clause_weights(text: Column, insults: tuple[tuple[str, float], ...]) -> Column:
-    """The weight of each text's matched clauses and its number of words, as a struct."""
+    """What ``Grammar.weigh`` says of each text, as a struct."""
 
-    @F.arrow_udf("struct<weight double, words int>")
+    @F.arrow_udf("struct<weight double, heaviest double, words int>")
     def weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = grammar(insults)
         for batch in batches:
             found = [own.weigh(text) for part in texts(batch) for text in part]
-            columns = [pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.int32())]
-            yield pa.StructArray.from_arrays(columns, ["weight", "words"])
+            kinds = {"weight": pa.float64(), "heaviest": pa.float64(), "words": pa.int32()}
+            columns = [pa.array([row[place] for row in found], kind) for place, kind in enumerate(kinds.values())]
+            yield pa.StructArray.from_arrays(columns, list(kinds))
 
     return weights(text)
 
@@ -193,24 +219,30 @@ def fit_odds(traits: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """A model learnt from ``labels`` (doc_id, toxic); with labels of one kind only, the listed words alone."""
-    chosen = F.broadcast(labelled_sample_ids(labels, "toxic", TRAINING_DOCUMENTS))
+    """A model learnt from ``labels`` (doc_id, toxic) of texts that are there; with one kind only, the listed words alone.
+
+    Of rows that repeat an id, one counts.
+    """
     short = docs.select("doc_id", "text").filter(F.length("text") <= TRAINING_LENGTH)
-    sample = short.join(chosen, "doc_id").select("label", "text")
+    present = labels.join(short.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = F.broadcast(labelled_sample_ids(present, "toxic", TRAINING_DOCUMENTS))
+    sample = stored(one_per_id(short.join(chosen, "doc_id")).select("label", "text"))
     sizes = dict(sample.groupBy("label").count().collect())
     if not sizes.get(1) or not sizes.get(0):
         return Model()
     insults = tuple({**dict(Model().insults), **learn_insults(sample, sizes[1], sizes[0])}.items())
-    weighed = sample.select("label", clause_weights(F.col("text"), insults).alias("found")).select("label", "found.*")
-    weighed = weighed.toPandas()
-    odds = fit_odds(np.log1p(weighed[["weight", "words"]].to_numpy(float)), weighed["label"].to_numpy(float))
+    weighed = sample.select("label", clause_weights(F.col("text"), insults).alias("found")).select("label", "found.*").toPandas()
+    traits = np.column_stack([np.log1p(weighed["weight"]), weighed["heaviest"], np.log1p(weighed["words"])])
+    odds = fit_odds(traits, weighed["label"].to_numpy(float))
     return Model(insults, *map(float, odds))
 
 
 def toxicity(text: Column, model: Model) -> Column:
     """How likely each text is toxic, from 0 to 1."""
     found = clause_weights(text, model.insults)
-    odds = model.weight * F.log1p(found["weight"]) + model.words * F.log1p(found["words"]) + model.base
+    odds = (
+        model.weight * F.log1p(found["weight"]) + model.heaviest * found["heaviest"] + model.words * F.log1p(found["words"]) + model.base
+    )
     return F.when(found["weight"] > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0)
 
 

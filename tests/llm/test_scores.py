@@ -102,6 +102,24 @@ def test_clauses_weigh_more_than_words(docs):
     assert grammar.weigh("idiotic scumbags")[0] == 0
 
 
+@pytest.mark.parametrize("aimed, plain, reported, negated, threat, idle", [
+    ("tu es un idiot", "quel idiot", "on a dit idiot", "tu n'es pas un idiot", "je vais te tuer", "tuer le processus"),
+    ("du bist ein trottel", "so ein trottel", "man sagte trottel", "du bist kein trottel", "ich werde dich umbringen", "das umbringen"),
+    ("eres un idiota", "qué idiota", "se dijo idiota", "no eres un idiota", "te voy a matar", "matar el tiempo"),
+])
+def test_clauses_of_other_languages(aimed, plain, reported, negated, threat, idle):
+    """The sentences are made up for this test."""
+    grammar = toxicity.grammar(toxicity.Model().insults)
+    weights = [grammar.weigh(text)[0] for text in (aimed, plain, reported, negated, threat, idle)]
+    assert weights[0] > weights[1] > weights[2] > weights[3] == 0 == weights[5] < weights[4]
+
+
+def test_no_texts_to_score(docs):
+    table = docs(["a"]).limit(0)
+    model = toxicity.train(table, docs(["a"]).selectExpr("doc_id", "1 AS toxic"))
+    assert table.select(toxicity.toxicity(toxicity.whole_text(), model)).count() == 0
+
+
 def test_stems_are_learnt_from_labels(spark):
     """Words with an invented stem stand in toxic texts only."""
     rows = [(int(i % 5 == 0), f"common words {'gromp' + 'abcdefgh'[i % 8] if i % 5 == 0 else 'grape'} here") for i in range(300)]
