@@ -18,21 +18,21 @@ from quaylake.sources.lake import Lake
 
 
 def times_on_road(stop_times: DataFrame, running: DataFrame) -> DataFrame:
-    """The first and last minute of each running trip that has a time."""
+    """The first and last time, in seconds after midnight, of each running trip that has one."""
     arrives, departs = clock_seconds(F.col("arrival_time")), clock_seconds(F.col("departure_time"))
     return (
         stop_times.join(running, ["dataset_id", "trip_id"], "left_semi")
         .groupBy("dataset_id", "trip_id")
         .agg(F.min(F.least(arrives, departs)).alias("first"), F.max(F.greatest(arrives, departs)).alias("last"))
         .where(F.col("first").isNotNull())
-        .select("dataset_id", *(F.floor(F.col(name) / 60).cast("int").alias(name) for name in ("first", "last")))
     )
 
 
 def vehicles_by_minute(trips: DataFrame) -> DataFrame:
-    """Vehicles per feed and minute, from the first and last minute of each trip."""
+    """Vehicles per feed and minute, from the first and last time of each trip."""
+    first, last = (F.floor(F.col(name) / 60).cast("int") for name in ("first", "last"))
     changes = trips.select(
-        "dataset_id", F.stack(F.lit(2), F.col("first"), F.lit(1), F.col("last") + 1, F.lit(-1)).alias("minute", "change")
+        "dataset_id", F.stack(F.lit(2), first, F.lit(1), last + 1, F.lit(-1)).alias("minute", "change")
     ).groupBy("dataset_id", "minute").agg(F.sum("change").alias("change"))
     day = Window.partitionBy("dataset_id").orderBy("minute")
     levels = changes.select(

@@ -1,12 +1,14 @@
 """Journeys, transfers, headways and vehicles of a day, against SQL, a plain search and feeds worked out by hand."""
 
+import random
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
 
 from conftest import as_multiset, duckdb_rows
 from lakes import csv_rows, write_lake
-from quaylake.plans import accessibility, fleet, headways, interchange, lines
+from quaylake.plans import accessibility, fleet, headways, interchange, lines, names, travel_times
 from quaylake.plans.timetable_sql import ACTIVE_SERVICES_SQL, CLOCK_SECONDS
 from quaylake.sources.lake import timetable_schema
 
@@ -17,6 +19,7 @@ from quaylake.sources.lake import timetable_schema
     (headways.headway_timetable, headways.HEADWAY_TIMETABLE_SQL),
     (fleet.vehicles_on_road, fleet.VEHICLES_ON_ROAD_SQL),
     (lines.duplicate_lines, lines.DUPLICATE_LINES_SQL),
+    (names.misspelt_names, names.MISSPELT_NAMES_SQL),
 ])
 def test_jobs_agree_with_sql(spark, request, lake, job, sql):
     lake = request.getfixturevalue(lake)
@@ -109,3 +112,37 @@ def test_lines_of_half_the_same_places(spark):
                                   "line struct<dataset_id: string, route_id: string>, places array<int>, first_date string, last_date string")
     pairs = {(row.line.route_id, row.other_line.route_id) for row in lines.twin_lines(table).collect()}
     assert pairs == {("a", "b"), ("b", "a"), ("e", "b"), ("b", "e"), ("b", "d"), ("d", "b")}
+
+
+@pytest.mark.parametrize("errors", [1, 2])
+def test_names_near_each_other_are_those_of_all_pairs(spark, errors):
+    some = random.Random(errors)
+    words = {"".join(some.choices("abc", k=some.randint(2 * errors + 2, 9))) for _ in range(300)} | {"aaaaaaa", "aaaaaaaa"}
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    found = {tuple(row) for row in names.near_names(spark.createDataFrame([(word,) for word in words], "name string"), errors).collect()}
+    assert found == {(a, b) for a in words for b in words if a < b and distance(a, b) <= errors}
+
+
+def test_quantiles_over_several_days(spark, tmp_path):
+    """A made-up feed whose trips take 60, 120 ... seconds; half of them don't run at the weekend."""
+    minutes = range(1, 2001)
+    feed = {
+        "trips": [{"trip_id": f"t{n}", "route_id": "r", "service_id": "WE" if n % 2 else "W"} for n in minutes] * 2,
+        "stop_times": [{"trip_id": f"t{n}", "arrival_time": time} for n in minutes for time in ("7:00:00", f"{7 + n // 60:02}:{n % 60:02}:00", "x")],
+        "calendar": csv_rows("service_id,monday,tuesday,wednesday,thursday,friday,saturday,sunday,start_date,end_date",
+                             "W,1,1,1,1,1,0,0,20260101,20261231", "WE,1,1,1,1,1,1,1,20260101,20261231"),
+    }
+    row = travel_times.travel_times(spark, write_lake(spark, str(tmp_path), {"1": feed})).first()
+    times = sorted(60 * n for n in minutes for _ in range(7 if n % 2 else 5))
+    assert row.n_runs == len(times)
+    for name, share in travel_times.QUANTILES.items():
+        low, high = (place(times, row[name]) / len(times) for place in (bisect_left, bisect_right))
+        assert low - 0.03 <= share <= high + 0.03
