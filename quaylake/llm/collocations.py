@@ -257,6 +257,19 @@ def inner_phrases(phrase: Column, n_words: Column, max_words: int) -> Column:
     return F.array_remove(F.array_compact(F.array(*inner).cast("array<string>")), phrase)
 
 
+def highest(scored: DataFrame, top: int) -> DataFrame:
+    """The rows that may be among a language's best ``top``, so that few are left to be ranked.
+
+    Scores fall into grades, eight for each doubling.  A grade is out if the better
+    ones have enough rows.
+    """
+    grade = F.floor(8 * F.log2(F.col("score") + 1)).alias("grade")
+    better = Window.partitionBy("lang").orderBy(F.desc("grade")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = scored.groupBy("lang", grade).agg(F.count("*").alias("n")).withColumn("above", F.coalesce(F.sum("n").over(better), F.lit(0)))
+    graded = scored.withColumn("grade", grade)
+    return graded.join(counts.filter(F.col("above") < top).select("lang", "grade"), ["lang", "grade"], "left_semi").drop("grade")
+
+
 def collocations(docs: DataFrame, max_words: int = MAX_WORDS, least_count: int = LEAST_COUNT, top: int = TOP) -> DataFrame:
     """The best ``top`` phrases of each language in ``docs`` (text, lang).
 
@@ -282,7 +295,7 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, least_count: int =
     exact = weighed.withColumns({"product": 1_000_000 * a * a, "parts": l * r}).withColumn("score", F.expr("product div parts"))
     scored = exact.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    best = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn(
+    best = highest(stored(scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")), top).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     ).filter(F.col("rank") <= top)
     totals = counts.filter("n_words = 0").groupBy("lang").agg(F.sum("count").alias("n"))
