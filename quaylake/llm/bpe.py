@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 

@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.session import ensure_checkpoint_dir
+from quaylake.session import shared_folder, stored
+
+__all__ = ["ascii_lower", "read", "shared_folder", "ship_package", "stored", "texts", "whole_text"]
 
 
 @lru_cache
@@ -38,19 +40,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share: the one the cluster names, or in a local session a new one."""
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        return ensure_checkpoint_dir(spark, "")
-    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="quaylake-"))
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read from there, which cuts its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def texts(array: pa.Array, rows: int = 100) -> Iterator[list[str]]:
     """The strings of an Arrow array, a few at a time so that few are held as Python objects."""
     for start in range(0, len(array), rows):
