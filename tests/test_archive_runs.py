@@ -14,7 +14,7 @@ from quaylake.plans import fetch, ingest, publish, report, snapshot
 from quaylake.sources import archives as arc
 from quaylake.sources.lake import ARCHIVES_SCHEMA, PORTAL_LISTING_SCHEMA
 from quaylake.streaming import archive_stream
-from test_archives import ROUTES, STOP_TIMES, TRIPS, make_zip
+from test_archives import ROUTES, TRIPS, make_zip
 
 RUN = "2026-10-26"
 CALENDAR = b"service_id,monday,start_date,end_date\nW,1,20260101,20261231\n"

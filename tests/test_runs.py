@@ -1,6 +1,5 @@
 """Dated runs survive restarts; streaming ingest equals batch ingest; fetch skips stored archives."""
 
-import datetime as dt
 import io
 import zipfile
 
