@@ -1,6 +1,5 @@
 """Build small timetable lakes from rows written in the test (made-up feeds)."""
 
-
 from quaylake.sources.lake import TIMETABLE_COLUMNS, timetable_schema
 
 
