@@ -13,6 +13,9 @@ from quaylake.sources.lake import Lake
 
 EARTH_RADIUS_KM = 6371.0
 
+# Calls pack to a few bytes each, so partitions sized by their packed bytes would hold millions.
+CALLS_PER_TASK = 250_000
+
 
 def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
     """The distance of two points in degrees on a sphere."""
@@ -24,8 +27,10 @@ def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Colu
 def trip_lengths(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """Per trip: the distances between its calls, in order of stop_sequence, summed.
 
-    The window spans the calls of one trip.
+    The window spans the calls of one trip.  Trips are dealt out by the number of
+    calls, so that what a task holds does not grow with the timetable.
     """
+    n_tasks = max(stop_times.sparkSession.sparkContext.defaultParallelism, stop_times.count() // CALLS_PER_TASK + 1)
     position = F.struct(decimal_number(F.col("stop_lat")).alias("lat"), decimal_number(F.col("stop_lon")).alias("lon"))
     places = (
         stops.select("dataset_id", "stop_id", position.alias("place"))
@@ -36,7 +41,8 @@ def trip_lengths(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     calls = stop_times.select(
         "dataset_id", "trip_id", "stop_id", F.when(order.rlike("^[+-]?[0-9]+$"), order.try_cast("bigint")).alias("seq")
     )
-    calls = calls.where(F.col("seq").isNotNull()).distinct().join(places, ["dataset_id", "stop_id"])
+    calls = calls.where(F.col("seq").isNotNull()).join(places, ["dataset_id", "stop_id"])
+    calls = calls.repartition(n_tasks, "dataset_id", "trip_id").distinct()
     before = F.lag("place").over(Window.partitionBy("dataset_id", "trip_id").orderBy("seq", "stop_id"))
     steps = calls.withColumn("before", before).where(F.col("before").isNotNull())
     km = great_circle_km(F.col("before.lat"), F.col("before.lon"), F.col("place.lat"), F.col("place.lon"))
@@ -53,9 +59,8 @@ def weekly_supply(spark, lake_dir, run_date=DEFAULT_RUN_DATE, n_days=7):
         .join(days, ["dataset_id", "service_id"])
         .groupBy("dataset_id", "trip_id", "route_id").agg(F.count_distinct("service_date").alias("runs"))
     )
-    running = lake.stop_times.join(runs.select("dataset_id", "trip_id"), ["dataset_id", "trip_id"], "left_semi")
     return (
-        runs.join(trip_lengths(running, lake.stops), ["dataset_id", "trip_id"], "left")
+        runs.join(trip_lengths(lake.stop_times, lake.stops), ["dataset_id", "trip_id"], "left")
         .groupBy("dataset_id", "route_id")
         .agg(F.sum("runs").alias("n_runs"), F.sum(F.coalesce("km", F.lit(0.0)) * F.col("runs")).alias("vehicle_km"))
     )

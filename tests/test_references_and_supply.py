@@ -7,7 +7,7 @@ import pytest
 from conftest import as_multiset, duckdb_rows
 from lakes import csv_rows, write_lake
 from quaylake.plans import deliveries, fetch, references, supply
-from quaylake.sources.lake import PORTAL_LISTING_SCHEMA
+from quaylake.sources.lake import PORTAL_LISTING_SCHEMA, Lake
 from test_archive_runs import GOOD, archive_rows
 from test_archives import make_zip
 
@@ -22,6 +22,13 @@ def test_jobs_agree_with_sql(spark, request, lake):
     assert found == {key: pytest.approx(km) for key, km in expected.items()}
 
 
+def test_more_calls_are_dealt_to_more_tasks(spark, lake_dir, monkeypatch):
+    monkeypatch.setattr(supply, "CALLS_PER_TASK", 1000)
+    lake = Lake(spark, lake_dir)
+    n_calls = lake.stop_times.count()
+    assert supply.trip_lengths(lake.stop_times, lake.stops).rdd.getNumPartitions() == n_calls // 1000 + 1 > 8
+
+
 def test_ids_of_the_national_feed_still_refer(spark, tmp_path):
     """Two made-up feeds with the same ids, one stop without a parent and one with an empty one."""
     feed = {
