@@ -56,6 +56,14 @@ def test_stream_ingest_equals_batch_ingest(spark, lake_dir, tmp_path):
         spark, str(tmp_path / "batch/raw/stop_times")).count()
 
 
+def test_run_reads_packed_text_in_small_parts(spark, lake_dir, tmp_path, monkeypatch):
+    parts = []
+    monkeypatch.setattr(snapshot.DatedRun, "step_status", lambda run: parts.append(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    monkeypatch.setattr(snapshot.DatedRun, "read", lambda run, name: None)
+    snapshot.DatedRun(spark, None, str(tmp_path), RUN).run(stop_after="status")
+    assert parts == ["8m"]
+
+
 def test_fetch_downloads_missing_and_skips_stored(spark, tmp_path):
     source = tmp_path / "files"
     source.mkdir()
