@@ -55,7 +55,7 @@ def start_ingest(stream: DataFrame, out_root: str, checkpoint: str, run_date: st
 def archive_stream_ingest(spark, lake_dir, run_date=DEFAULT_RUN_DATE):
     """Stream the lake's archives table through the ingest until caught up; returns the manifest."""
     root = output_root(spark, lake_dir, f"stream-{run_date}")
-    source = table_stream(spark, f"{lake_dir.rstrip('/')}/archives.parquet")
+    source = table_stream(spark, f"{lake_dir.rstrip('/')}/archives.parquet", max_files=64)
     query = start_ingest(source, f"{root}/out", f"{root}/checkpoint", run_date)
     query.awaitTermination()
     return read_manifest(spark, f"{root}/out", run_date)

@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,13 @@ def test_stream_ingest_equals_batch_ingest(spark, lake_dir, tmp_path):
         spark, str(tmp_path / "batch/raw/stop_times")).count()
 
 
+def test_stream_takes_stored_archives_together(spark, lake_dir, tmp_path):
+    Lake(spark, lake_dir).archives.repartition(3).write.parquet(f"{tmp_path}/archives.parquet")
+    archive_stream.archive_stream_ingest(spark, str(tmp_path))
+    commits = Path(snapshot.output_root(spark, str(tmp_path), f"stream-{RUN}").removeprefix("file:")) / "checkpoint/commits"
+    assert [path.name for path in commits.iterdir() if not path.name.startswith(".")] == ["0"]
+
+
 def test_run_reads_packed_text_in_small_parts(spark, lake_dir, tmp_path, monkeypatch):
     parts = []
     monkeypatch.setattr(snapshot.DatedRun, "step_status", lambda run: parts.append(spark.conf.get("spark.sql.files.maxPartitionBytes")))
