@@ -7,8 +7,10 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from conftest import as_multiset
+from quaylake.operators import events
 from quaylake.plans import fetch, ingest, snapshot
 from quaylake.plans.timetable import RunInputs
+from quaylake.session import LANDING_RUN, session_conf
 from quaylake.sinks.writers import read_partitioned
 from quaylake.sources.lake import ARCHIVES_SCHEMA, Lake
 from quaylake.streaming import archive_stream
@@ -92,3 +94,14 @@ def test_fetch_downloads_missing_and_skips_stored(spark, tmp_path):
     assert got == {1: (True, True), 2: (True, False), 3: (False, False)}
     assert (tmp_path / "landing" / "2" / "gtfs.zip").read_bytes() == buf.getvalue()
     assert not list((tmp_path / "landing").glob("*/*.part-*"))
+
+
+def test_calls_are_not_sorted_to_join_few_trips(spark, lake_dir):
+    """No side fits a broadcast here, but the parts of the running trips are small."""
+    with session_conf(spark, LANDING_RUN | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        inputs = RunInputs.from_lake(Lake(spark, lake_dir), RUN)
+        counted = events._call_rows(inputs.stop_times, inputs.trips, inputs.routes, inputs.services).groupBy().count()
+        assert counted.collect()[0]["count"] > 0
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+    inputs.release()
+    assert "ShuffledHashJoin" in plan.split("Initial Plan")[0]
