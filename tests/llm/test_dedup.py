@@ -137,6 +137,16 @@ def test_repeated_passages_agree_with_brute_force(docs, monkeypatch, merged_byte
     assert [rows[i] for i in range(len(texts))] == list(remaining([text.encode() for text in texts], 400))
 
 
+def test_swapped_halves_are_no_repeated_passage(docs):
+    some = random.Random(5)
+    texts = []
+    for _ in range(5):
+        first, second = ("".join(some.choices("abcdefgh ", k=200)) for _ in range(2))
+        texts += [first + second, second + first]
+    rows = {row[0]: tuple(row[1:]) for row in substring_dedup.remove_repeats(docs(texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == list(remaining([text.encode() for text in texts], 400))
+
+
 def test_null_rows_lose_nothing(docs):
     row = substring_dedup.remove_repeats(docs([None])).first()
     assert tuple(row)[:4] == (0, 0, 0, 0)
