@@ -147,6 +147,14 @@ def test_swapped_halves_are_no_repeated_passage(docs):
     assert [rows[i] for i in range(len(texts))] == list(remaining([text.encode() for text in texts], 400))
 
 
+def test_anchors_merge_in_small_groups():
+    sizes = {1: [400, 500], 2: [400, 450], 3: [900, 900, 900], 4: [400, 400], 5: [600, 600]}
+    pieces = [{"anchor": anchor, "data": b"x" * size} for anchor, own in sizes.items() for size in own]
+    groups = list(substring_dedup.together(pieces, most=2_000))
+    assert [{piece["anchor"] for piece in group} for group in groups] == [{1, 2}, {3}, {4, 5}]
+    assert [piece for group in groups for piece in group] == pieces
+
+
 def test_null_rows_lose_nothing(docs):
     row = substring_dedup.remove_repeats(docs([None])).first()
     assert tuple(row)[:4] == (0, 0, 0, 0)
